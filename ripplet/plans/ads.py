@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet.operators import joins
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain
+from ripplet.streaming.run import drain, idle_batches
 from ripplet.streaming.sinks import write_files
 
 PAIRS = "ImpressionId string, Campaigner string, ImpressionTime timestamp, ClickTime timestamp"
@@ -23,13 +23,16 @@ def run_click_join(
     how: str = "inner",
     delay: str | None = None,
     trigger: str | None = "1 minute",
+    idle: bool = True,
 ) -> StreamingQuery:
     """Join impression and click streams (see :func:`joins.correlate`) and
-    append the pairs to Parquet files.  Production trigger: one minute."""
+    append the pairs to Parquet files.  Production trigger: one minute.
+    ``idle=False`` runs no batch without input (see :func:`idle_batches`)."""
     pairs = joins.correlate(
         joins.impression_events(impressions), joins.click_events(clicks), within, how, delay
     )
-    return write_files(pairs, out, checkpoint, "parquet", trigger, "append")
+    with idle_batches(impressions.sparkSession, idle):
+        return write_files(pairs, out, checkpoint, "parquet", trigger, "append")
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:

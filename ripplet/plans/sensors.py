@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet.operators import sensors
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain
+from ripplet.streaming.run import drain, idle_batches
 from ripplet.streaming.sinks import read_current, write_files, write_versions
 
 SENSOR_WINDOWS = "SensorID string, start timestamp, end timestamp, Max_Temp double"
@@ -31,14 +31,17 @@ def run_sliding_max(
     checkpoint: str,
     mode: str = "update",
     trigger: str | None = "30 seconds",
+    idle: bool = True,
 ) -> StreamingQuery:
     """Keyed lines -> maximum reading per sensor per 15-minute window sliding
-    every 5 minutes, 30-minute watermark.  Production trigger: 30 seconds."""
+    every 5 minutes, 30-minute watermark.  Production trigger: 30 seconds.
+    ``idle=False`` runs no batch without input (see :func:`idle_batches`)."""
     readings = sensors.decode_readings(sensors.line_messages(lines))
     maxima = sensors.sliding_max(readings)
-    if mode == "append":
-        return write_files(maxima, out, checkpoint, "parquet", trigger, "append")
-    return write_versions(maxima, out, checkpoint, mode, trigger)
+    with idle_batches(lines.sparkSession, idle):
+        if mode == "append":
+            return write_files(maxima, out, checkpoint, "parquet", trigger, "append")
+        return write_versions(maxima, out, checkpoint, mode, trigger)
 
 
 def read_sliding_max(spark: SparkSession, out: str, mode: str = "update") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet.operators import trading
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain, dropped_late_rows
+from ripplet.streaming.run import drain, dropped_late_rows, idle_batches
 from ripplet.streaming.sinks import (
     read_current,
     register_result_table,
@@ -64,18 +64,21 @@ def run_window_totals(
     trigger: str | None = "1 minute",
     size: str = "15 minutes",
     delay: str = "30 minutes",
+    idle: bool = True,
 ) -> StreamingQuery:
     """Keep buy and sell totals per event-time window of a trade message
     stream, with a watermark of ``delay``.
 
     ``update`` stores each batch's changed windows (read them with
     :func:`read_window_totals`); ``append`` writes each window once, after the
-    watermark has closed it.  Production trigger: one minute.
+    watermark has closed it.  Production trigger: one minute.  ``idle=False``
+    runs no batch without input (see :func:`idle_batches`).
     """
     totals = trading.trade_window_totals(trading.decode_trades(envelope), size, delay)
-    if mode == "append":
-        return write_files(totals, out, checkpoint, "parquet", trigger, "append")
-    return write_versions(totals, out, checkpoint, mode, trigger)
+    with idle_batches(envelope.sparkSession, idle):
+        if mode == "append":
+            return write_files(totals, out, checkpoint, "parquet", trigger, "append")
+        return write_versions(totals, out, checkpoint, mode, trigger)
 
 
 def read_window_totals(spark: SparkSession, out: str, mode: str = "update") -> DataFrame:

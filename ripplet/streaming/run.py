@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import time
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Upper bound on how long a bounded run may take before it is stopped.
@@ -69,3 +71,33 @@ def dropped_late_rows(query: StreamingQuery) -> int:
         for op in progress.stateOperators:
             total += op.numRowsDroppedByWatermark or 0
     return total
+
+
+# Session setting that lets a query run a batch without new input, only to
+# advance its watermark and evict state.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextlib.contextmanager
+def idle_batches(spark: SparkSession, enabled: bool = True):
+    """Start queries inside this block with idle (no-data) batches on or off.
+
+    A query copies the session settings when it starts, so the setting is
+    restored right after.  Turning idle batches off keeps a stopped and
+    restarted query's watermark where an uninterrupted run would have it:
+    the next run's first batch then drops exactly the rows an uninterrupted
+    run would drop.  Append-mode output that waits for the watermark needs
+    idle batches on.
+    """
+    if enabled:
+        yield
+        return
+    previous = spark.conf.get(IDLE_BATCHES, None)
+    spark.conf.set(IDLE_BATCHES, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(IDLE_BATCHES)
+        else:
+            spark.conf.set(IDLE_BATCHES, previous)
