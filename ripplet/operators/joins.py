@@ -130,26 +130,25 @@ def campaigner_click_counts(
     """Per campaigner: distinct impressions served and how many of them got a
     click within ``within`` after one of their times.
 
-    Repeated impression rows count once.  Hit flags are combined per
-    ``(Campaigner, ImpressionId)`` first, so the final per-campaigner count
-    aggregates partially and a hot campaigner never lands in one task whole.
+    Repeated impression rows count once.  Impressions are partitioned by id
+    once; the dedup, the join to clicks and the per-impression hit flag all
+    reuse that partitioning, so each input is shuffled a single time.  The
+    final per-campaigner count aggregates partially, so a hot campaigner
+    never lands in one task whole.
     """
     imps = (
         impression_events(impressions)
         .where(F.col("ImpressionId").isNotNull())
+        .repartition("ImpressionId")
         .dropDuplicates(["ImpressionId", "Campaigner", "ImpressionTime"])
     )
-    hits = imps.join(
-        click_events(clicks), (F.col("ImpressionId") == F.col("ClickId")) & _within(within),
-        "left_semi",
-    ).select("Campaigner", "ImpressionId", F.lit(1).alias("hit"))
-    per_id = (
-        imps.select("Campaigner", "ImpressionId", F.lit(0).alias("hit"))
-        .unionByName(hits)
+    hits = click_events(clicks).where(F.col("ClickId").isNotNull())
+    flagged = (
+        imps.join(hits, (F.col("ImpressionId") == F.col("ClickId")) & _within(within), "left")
         .groupBy("Campaigner", "ImpressionId")
-        .agg(F.max("hit").alias("hit"))
+        .agg(F.max(F.col("ClickTime").isNotNull().cast("int")).alias("hit"))
     )
-    return per_id.groupBy("Campaigner").agg(
+    return flagged.groupBy("Campaigner").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.sum("hit").cast("bigint").alias("clicked"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplet import schemas
@@ -83,23 +83,37 @@ def customer_rewards(
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of the whole row's JSON text: equal rows give equal digests,
+    and different rows collide with negligible probability."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def store_daily_sales(invoices: DataFrame) -> DataFrame:
     """Per store and UTC day: distinct invoices, sales and item count.
 
-    Exact repeated rows (re-delivered copies) count once.  The copies are
-    removed with a shuffle keyed on the whole row, which spreads a hot store
-    over all tasks; the per-day sums then aggregate partially before their
-    own shuffle.
+    Exact repeated rows (re-delivered copies) count once.  Copies are found by
+    a digest of the whole row, so the dedup shuffle carries a 64-character
+    digest and the two summed fields instead of whole invoices with their
+    line items; duplicates inside a task are already merged before it.  The
+    per-day sums then aggregate partially before their own, much smaller,
+    shuffle.
     """
-    return (
-        invoices.dropDuplicates()
-        .withColumn("day", utc_date_from_millis("CreatedTime"))
-        .groupBy("StoreID", "day")
-        .agg(
-            F.count(F.lit(1)).alias("invoices"),
-            F.sum("TotalAmount").alias("sales"),
-            F.sum(F.col("NumberOfItems").cast("bigint")).alias("items"),
-        )
+    keyed = invoices.select(
+        "StoreID",
+        utc_date_from_millis("CreatedTime").alias("day"),
+        "TotalAmount",
+        "NumberOfItems",
+        row_digest(invoices).alias("__row"),
+    )
+    unique = keyed.groupBy("StoreID", "day", "__row").agg(
+        F.max("TotalAmount").alias("TotalAmount"),
+        F.max("NumberOfItems").alias("NumberOfItems"),
+    )
+    return unique.groupBy("StoreID", "day").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("TotalAmount").alias("sales"),
+        F.sum(F.col("NumberOfItems").cast("bigint")).alias("items"),
     )
 
 
