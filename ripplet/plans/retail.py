@@ -12,7 +12,7 @@ from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
 from ripplet.streaming.run import await_all, drain
-from ripplet.streaming.sinks import write_files
+from ripplet.streaming.sinks import read_current, write_files, write_versions
 from ripplet.streaming.topics import Topic
 
 # Fields of a loyalty notification, in message order.
@@ -250,3 +250,78 @@ def prime_customer_rewards(
     """PRIME rewards per card, kept by a stateful stream over published flat
     invoice lines and republished as JSON keyed by card."""
     return rewards_chained_jobs(spark, data_dir, trigger, fmt)
+
+
+# --- re-delivered copies and hourly sales ----------------------------------------
+
+# How long after an invoice's creation a re-delivered copy may still arrive.
+REDELIVERY_WINDOW = "7 days"
+HOURLY_SALES = (
+    "StoreID string, start timestamp, end timestamp, invoices bigint, sales double"
+)
+
+
+def unique_invoices(invoices: DataFrame, within: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Drop re-delivered copies of an invoice number.
+
+    On a stream, copies arriving within ``within`` of event time are dropped,
+    and each invoice number's state is released once the watermark passes
+    it, so state stays bounded.  Undecodable messages (no invoice number)
+    are left out.
+    """
+    timed = invoices.where(F.col("InvoiceNumber").isNotNull()).withColumn(
+        "__event", F.timestamp_millis("CreatedTime")
+    )
+    if invoices.isStreaming:
+        unique = timed.withWatermark("__event", within).dropDuplicatesWithinWatermark(
+            ["InvoiceNumber"]
+        )
+    else:
+        unique = timed.dropDuplicates(["InvoiceNumber"])
+    return unique.drop("__event")
+
+
+def publish_unique_invoices(
+    envelope: DataFrame, out: str, checkpoint: str, trigger: str | None = "1 minute"
+) -> StreamingQuery:
+    """Decode invoice messages and append each invoice number once, as
+    Parquet files, for downstream jobs."""
+    return write_files(unique_invoices(decode_invoices(envelope)), out, checkpoint, "parquet", trigger)
+
+
+def hourly_store_sales(invoices: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Invoices and sales per store per one-hour window of creation time."""
+    timed = invoices.withColumn("__event", F.timestamp_millis("CreatedTime"))
+    if timed.isStreaming:
+        timed = timed.withWatermark("__event", delay)
+    return (
+        timed.groupBy("StoreID", F.window("__event", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("TotalAmount").alias("sales"))
+        .select("StoreID", F.col("w.start").alias("start"), F.col("w.end").alias("end"),
+                "invoices", "sales")
+    )
+
+
+def invoice_message_dedup(
+    spark: SparkSession, data_dir: str, trigger: str | None = None
+) -> DataFrame:
+    """Invoice messages with re-delivered copies removed, one row per invoice
+    number, written by a stream with bounded dedup state."""
+    base = run_dir(spark, "invoice_message_dedup")
+    envelope = stream_table(spark, data_dir, "invoice_messages")
+    drain(publish_unique_invoices(envelope, f"{base}/out", f"{base}/checkpoint", trigger))
+    return spark.read.schema(schemas.INVOICE).parquet(f"{base}/out")
+
+
+def store_hourly_sales(
+    spark: SparkSession, data_dir: str, trigger: str | None = None
+) -> DataFrame:
+    """Two linked jobs: unique invoices from the message stream, then
+    invoices and sales per store and hour, kept in update mode."""
+    base = run_dir(spark, "store_hourly_sales")
+    envelope = stream_table(spark, data_dir, "invoice_messages")
+    drain(publish_unique_invoices(envelope, f"{base}/unique", f"{base}/checkpoint-unique", trigger))
+    unique = spark.readStream.schema(schemas.INVOICE).parquet(f"{base}/unique")
+    sales = hourly_store_sales(unique)
+    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", trigger))
+    return read_current(spark, f"{base}/sales", ["StoreID", "start"])

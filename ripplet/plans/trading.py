@@ -137,3 +137,14 @@ def window_totals_with_drops(
     behind the watermark, as the stream's stateful operator counted them."""
     query = drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", trigger))
     return read_window_totals(spark, f"{base}/out"), dropped_late_rows(query)
+
+
+def broker_running_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker, running buy and sell totals and net position over its
+    15-minute windows in window order."""
+    windows = trading.trade_window_totals(_trades(spark, data_dir), keys=["BrokerCode"], delay=None)
+    run = trading.running_totals(
+        windows, "end", {"Total_Buy": "RTotalBuy", "Total_Sell": "RTotalSell"},
+        partition_by=["BrokerCode"],
+    )
+    return run.withColumn("NetValue", run["RTotalBuy"] - run["RTotalSell"])
