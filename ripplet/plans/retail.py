@@ -31,9 +31,12 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoices")
 
 
-def decode_invoices(envelope: DataFrame, keep=()) -> DataFrame:
-    """Invoice messages decoded with the declared invoice schema."""
-    return from_messages(envelope, schemas.INVOICE, keep=keep)
+def decode_invoices(envelope: DataFrame, keep=(), fields=None) -> DataFrame:
+    """Invoice messages decoded with the declared invoice schema, or only the
+    invoice ``fields`` a job needs (a message that cannot be decoded still
+    gives nulls in every field)."""
+    schema = schemas.INVOICE if fields is None else schemas.invoice_subset(fields)
+    return from_messages(envelope, schema, keep=keep)
 
 
 # --- batch jobs over the invoices table -------------------------------------
@@ -125,7 +128,7 @@ def flatten_invoice_topic(
     trigger: str | None = "1 minute",
 ) -> StreamingQuery:
     """Decode an invoice message stream and append flat lines as JSON files."""
-    lines = retail.flatten_invoices(decode_invoices(envelope))
+    lines = retail.flatten_invoices(decode_invoices(envelope, fields=schemas.FLATTEN_FIELDS))
     return write_files(lines, out, checkpoint, "json", trigger)
 
 
@@ -161,7 +164,9 @@ def loyalty_points_publish(
     Production trigger: one minute."""
     base = run_dir(spark, "loyalty_points_publish")
     topic = topic or Topic("loyalty-notifications", folder=f"{base}/topic")
-    invoices = decode_invoices(stream_table(spark, data_dir, "invoice_messages"))
+    invoices = decode_invoices(
+        stream_table(spark, data_dir, "invoice_messages"), fields=schemas.NOTIFY_FIELDS
+    )
     drain(topic.publish(notification_messages(invoices), f"{base}/checkpoint", trigger=trigger))
     return read_notifications(spark, topic)
 
@@ -174,7 +179,10 @@ def invoice_fanout(
     Waits for both and stops the other if one fails."""
     base = run_dir(spark, "invoice_fanout")
     topic = topic or Topic("loyalty-notifications", folder=f"{base}/topic")
-    invoices = decode_invoices(stream_table(spark, data_dir, "invoice_messages"))
+    invoices = decode_invoices(
+        stream_table(spark, data_dir, "invoice_messages"),
+        fields=(*schemas.FLATTEN_FIELDS, *schemas.NOTIFY_FIELDS),
+    )
     queries = [
         topic.publish(
             notification_messages(invoices), f"{base}/checkpoint-notify", trigger=trigger,
@@ -200,7 +208,8 @@ def publish_flat_lines(
     each line with its card number, keyed by invoice number.  Production
     trigger: 30 seconds.  ``fmt='avro'`` publishes bare Avro records (needs
     ``spark-avro``)."""
-    lines = retail.flatten_invoices(decode_invoices(envelope), extra=["CustomerCardNo"])
+    fields = (*schemas.FLATTEN_FIELDS, "CustomerCardNo")
+    lines = retail.flatten_invoices(decode_invoices(envelope, fields=fields), extra=["CustomerCardNo"])
     messages = to_messages(lines, "InvoiceNumber", fmt=fmt, schema=schemas.FLAT_LINE_WITH_CARD)
     return topic.publish(messages, checkpoint, trigger=trigger)
 

@@ -39,6 +39,36 @@ FLAT_HEADER_FIELDS = (
 FLAT_ADDRESS_FIELDS = ("City", "State", "PinCode")
 FLAT_ITEM_FIELDS = ("ItemCode", "ItemDescription", "ItemPrice", "ItemQty", "TotalValue")
 
+# Invoice fields each kind of job reads; decoding only these skips the
+# conversion of everything else in the message.
+FLATTEN_FIELDS = (*FLAT_HEADER_FIELDS, "DeliveryAddress", "InvoiceLineItems")
+NOTIFY_FIELDS = ("InvoiceNumber", "CustomerCardNo", "TotalAmount")
+
+
+def invoice_subset(fields) -> str:
+    """DDL of the invoice fields named in ``fields``, in invoice order."""
+    wanted = set(fields)
+    unknown = wanted - {p.split()[0] for p in _split_ddl(INVOICE)}
+    if unknown:
+        raise ValueError(f"not invoice fields: {sorted(unknown)}")
+    return ", ".join(p for p in _split_ddl(INVOICE) if p.split()[0] in wanted)
+
+
+def _split_ddl(ddl: str) -> list[str]:
+    """Top-level ``name type`` parts of a DDL field list."""
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append(ddl[start:i].strip())
+            start = i + 1
+    parts.append(ddl[start:].strip())
+    return parts
+
+
 # One invoice line with its header and address fields.
 FLAT_LINE = (
     "InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string, "
