@@ -13,14 +13,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ripplet import schemas
 from ripplet.operators import joins
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
 from ripplet.streaming.run import drain
-from ripplet.streaming.sinks import batch_folder_writer, write_batches
-from pyspark.sql.streaming import StreamingQuery
+from ripplet.streaming.sinks import (
+    BATCH_COLUMN,
+    COMPACTED,
+    UPTO_COLUMN,
+    batch_folder_writer,
+    latest_compacted,
+    write_batches,
+)
 
 UPDATE = "login_id string, last_login timestamp"
 
@@ -31,13 +39,29 @@ def login_user_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.enrich(logins, read_table(spark, data_dir, "users"))
 
 
-def current_users(spark: SparkSession, seed: DataFrame, updates: str) -> DataFrame:
-    """The keyed users table: ``seed`` with each user's latest update applied."""
+def current_users(
+    spark: SparkSession,
+    seed: DataFrame,
+    updates: str,
+    upto: int | None = None,
+    compacting: bool = False,
+) -> DataFrame:
+    """The keyed users table: ``seed`` (or the newest compacted copy of the
+    table) with each user's later updates applied, optionally as it stood
+    after batch ``upto``."""
+    table = seed.select("login_id", "user_name", "last_login")
+    base, since = latest_compacted(spark, updates, upto, strict=compacting)
+    if base is not None:
+        table = base.select(*table.columns)
     try:
         changes = spark.read.schema(UPDATE + ", batch_id bigint").parquet(updates)
     except Exception:
-        return seed.select("login_id", "user_name", "last_login")
-    return joins.apply_latest(seed.select("login_id", "user_name", "last_login"), changes)
+        return table
+    if since is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) > since)
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+    return joins.apply_latest(table, changes)
 
 
 def run_login_upsert(
@@ -48,12 +72,17 @@ def run_login_upsert(
     checkpoint: str,
     trigger: str | None = "1 minute",
     enriched: str | None = None,
+    seed: DataFrame | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Stream logins, enrich each micro-batch from a fresh read of ``users()``
     and upsert the latest login time per user into ``updates``.
 
     ``enriched`` also stores each batch's enriched logins.  The batch is
-    cached while its writers run and released afterwards.
+    cached while its writers run and released afterwards.  With ``seed``,
+    every ``compact_every`` batches the whole current table is written to
+    ``<updates>/_compacted/upto=<id>``, so reads combine one compacted copy
+    with a bounded number of update folders.
     """
 
     def enrich_batch(batch: DataFrame) -> DataFrame:
@@ -64,6 +93,10 @@ def run_login_upsert(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = joins.latest_per_key(enrich_batch(batch))
         upsert_folder(latest, batch_id)
+        if seed is not None and batch_id > 0 and batch_id % compact_every == 0:
+            current_users(spark, seed, updates, upto=batch_id, compacting=True).write.mode("overwrite").parquet(
+                f"{updates}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
+            )
 
     writers = [upsert]
     if enriched:
@@ -85,7 +118,7 @@ def login_enrich_upsert(
     drain(
         run_login_upsert(
             spark, logins, lambda: current_users(spark, seed, updates), updates,
-            f"{base}/checkpoint", trigger,
+            f"{base}/checkpoint", trigger, seed=seed,
         )
     )
     return current_users(spark, seed, updates)

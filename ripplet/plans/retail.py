@@ -332,5 +332,6 @@ def store_hourly_sales(
     drain(publish_unique_invoices(envelope, f"{base}/unique", f"{base}/checkpoint-unique", trigger))
     unique = spark.readStream.schema(schemas.INVOICE).parquet(f"{base}/unique")
     sales = hourly_store_sales(unique)
-    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", trigger))
+    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", trigger,
+                         keys=["StoreID", "start"]))
     return read_current(spark, f"{base}/sales", ["StoreID", "start"])

@@ -41,7 +41,7 @@ def run_sliding_max(
     with idle_batches(lines.sparkSession, idle):
         if mode == "append":
             return write_files(maxima, out, checkpoint, "parquet", trigger, "append")
-        return write_versions(maxima, out, checkpoint, mode, trigger)
+        return write_versions(maxima, out, checkpoint, mode, trigger, keys=["SensorID", "start"])
 
 
 def read_sliding_max(spark: SparkSession, out: str, mode: str = "update") -> DataFrame:

@@ -78,7 +78,7 @@ def run_window_totals(
     with idle_batches(envelope.sparkSession, idle):
         if mode == "append":
             return write_files(totals, out, checkpoint, "parquet", trigger, "append")
-        return write_versions(totals, out, checkpoint, mode, trigger)
+        return write_versions(totals, out, checkpoint, mode, trigger, keys=["start"])
 
 
 def read_window_totals(spark: SparkSession, out: str, mode: str = "update") -> DataFrame:

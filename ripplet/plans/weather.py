@@ -52,7 +52,7 @@ def run_station_averages(
     batch's changed stations.  ``keep='last'`` gives the moving average over
     the latest 10 events, ``'first'`` the frozen average over the first 10."""
     averages = stations.count_window_state(events, keep=keep)
-    return write_versions(averages, out, checkpoint, "update", trigger)
+    return write_versions(averages, out, checkpoint, "update", trigger, keys=["stationId"])
 
 
 def station_table(spark: SparkSession, out: str, name: str = RESULT_TABLE) -> DataFrame:

@@ -117,6 +117,12 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> BatchWriter:
     return write
 
 
+# Sub-folder holding compacted copies of a versioned result; names starting
+# with an underscore are skipped when Spark lists the batch folders.
+COMPACTED = "_compacted"
+UPTO_COLUMN = "upto"
+
+
 def write_versions(
     df: DataFrame,
     path: str,
@@ -124,37 +130,89 @@ def write_versions(
     mode: str = "update",
     trigger: str | None = None,
     name: str | None = None,
+    keys: Sequence[str] | None = None,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
-    """Store update- or complete-mode output as one folder per micro-batch."""
-    return write_batches(df, [batch_folder_writer(path)], checkpoint, mode, trigger, name)
+    """Store update- or complete-mode output as one folder per micro-batch.
+
+    With ``keys`` (update output), every ``compact_every`` batches the
+    current rows are also written to ``<path>/_compacted/upto=<id>``, so a
+    reader combines one compacted copy with at most ``compact_every`` batch
+    folders however long the stream runs.  Complete output needs no
+    compaction: its latest batch is the whole result.
+    """
+    folder = batch_folder_writer(path)
+    writers: list[BatchWriter] = [folder]
+    if keys and compact_every:
+
+        def compact(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > 0 and batch_id % compact_every == 0:
+                spark = batch.sparkSession
+                current = read_current(spark, path, keys, upto=batch_id, compacting=True)
+                current.write.mode("overwrite").parquet(
+                    f"{path}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
+                )
+
+        writers.append(compact)
+    return write_batches(df, writers, checkpoint, mode, trigger, name)
+
+
+def latest_compacted(spark: SparkSession, path: str, upto: int | None, strict: bool = False):
+    """The newest compacted copy at or before ``upto`` (before it, when
+    ``strict``) as (rows, its batch).  Compaction reads strictly older
+    copies, so a replayed batch never reads the folder it rewrites."""
+    try:
+        copies = spark.read.parquet(f"{path}/{COMPACTED}")
+    except Exception:
+        return None, None
+    if upto is not None:
+        copies = copies.where(F.col(UPTO_COLUMN) < upto if strict else F.col(UPTO_COLUMN) <= upto)
+    newest = copies.agg(F.max(UPTO_COLUMN)).first()[0]
+    if newest is None:
+        return None, None
+    rows = copies.where(F.col(UPTO_COLUMN) == newest).drop(UPTO_COLUMN)
+    return rows, newest
 
 
 def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str] | None, schema=None
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str] | None,
+    schema=None,
+    upto: int | None = None,
+    compacting: bool = False,
 ) -> DataFrame:
     """Current rows of a versioned result written by :func:`write_versions`.
 
-    With ``keys`` (update output), each key's row from its latest batch; the
-    choice is a ``max_by`` aggregate, partial per task, so no key's history
-    is gathered in one place.  Without keys (complete output), the rows of
-    the latest batch.
+    With ``keys`` (update output), each key's row from its latest batch,
+    starting from the newest compacted copy; the choice is a ``max_by``
+    aggregate, partial per task, so no key's history is gathered in one
+    place.  Without keys (complete output), the rows of the latest batch.
+    ``upto`` reads the result as it stood after that batch.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     versions = reader.parquet(path)
-    values = [c for c in versions.columns if c != BATCH_COLUMN and c not in (keys or ())]
+    if upto is not None:
+        versions = versions.where(F.col(BATCH_COLUMN) <= upto)
+    data_cols = [c for c in versions.columns if c != BATCH_COLUMN]
     if keys:
+        base, since = latest_compacted(spark, path, upto, strict=compacting)
+        if base is not None:
+            versions = versions.where(F.col(BATCH_COLUMN) > since).unionByName(
+                base.select(*data_cols).withColumn(
+                    BATCH_COLUMN, F.lit(since).cast(versions.schema[BATCH_COLUMN].dataType)
+                )
+            )
+        values = [c for c in data_cols if c not in keys]
         latest = versions.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
         )
-        return latest.select(*keys, "__row.*").select(
-            *[c for c in versions.columns if c != BATCH_COLUMN]
-        )
+        return latest.select(*keys, "__row.*").select(*data_cols)
     last = versions.agg(F.max(BATCH_COLUMN).alias("__last"))
-    return (
-        versions.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("__last"))
-        .select(*[c for c in versions.columns if c != BATCH_COLUMN])
+    return versions.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("__last")).select(
+        *data_cols
     )
 
 

@@ -44,7 +44,7 @@ def test_upsert_latest_wins_and_replay_is_harmless(spark, scratch):
     load = lambda: current_users(spark, users, updates)
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, LOGINS).write.parquet(f"{src}/part-{i:04d}")
-        drain(run_login_upsert(spark, stream, load, updates, cp, None))
+        drain(run_login_upsert(spark, stream, load, updates, cp, None, seed=users, compact_every=1))
         if i == 1:
             # Pretend the query stopped before recording batch 1 as done.
             import os
