@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet import schemas
 from ripplet.operators import joins
 from ripplet.session import run_dir
-from ripplet.sources.files import read_table, stream_table
+from ripplet.sources.files import read_if_present, read_table, stream_table
 from ripplet.streaming.run import drain
 from ripplet.streaming.sinks import (
     BATCH_COLUMN,
@@ -53,9 +53,10 @@ def current_users(
     base, since = latest_compacted(spark, updates, upto, strict=compacting)
     if base is not None:
         table = base.select(*table.columns)
-    try:
-        changes = spark.read.schema(UPDATE + ", batch_id bigint").parquet(updates)
-    except Exception:
+    changes = read_if_present(
+        lambda: spark.read.schema(UPDATE + ", batch_id bigint").parquet(updates)
+    )
+    if changes is None:
         return table
     if since is not None:
         changes = changes.where(F.col(BATCH_COLUMN) > since)

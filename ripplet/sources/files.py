@@ -3,6 +3,9 @@ streams and keyed producer lines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +14,17 @@ from ripplet.functions.text import split_key
 from ripplet.session import table_path
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """Run a batch read, or give None when its path does not exist yet (a
+    sink folder before its first batch).  Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

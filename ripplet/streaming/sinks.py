@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ripplet.sources.files import read_if_present
 from ripplet.streaming.run import with_trigger
 
 BATCH_COLUMN = "batch_id"
@@ -161,9 +162,8 @@ def latest_compacted(spark: SparkSession, path: str, upto: int | None, strict: b
     """The newest compacted copy at or before ``upto`` (before it, when
     ``strict``) as (rows, its batch).  Compaction reads strictly older
     copies, so a replayed batch never reads the folder it rewrites."""
-    try:
-        copies = spark.read.parquet(f"{path}/{COMPACTED}")
-    except Exception:
+    copies = read_if_present(lambda: spark.read.parquet(f"{path}/{COMPACTED}"))
+    if copies is None:
         return None, None
     if upto is not None:
         copies = copies.where(F.col(UPTO_COLUMN) < upto if strict else F.col(UPTO_COLUMN) <= upto)
