@@ -39,6 +39,19 @@ def enrich(logins: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def latest_known_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
+    """Latest login time per known user, as ``(login_id, last_login)``.
+
+    Logins are reduced to one row per id before the join (partially in every
+    task), so a user with a huge share of logins costs one row per task in
+    the shuffle; a semi join then keeps only ids present in ``users``.
+    """
+    latest = latest_per_key(logins, "login_id", "login_time").withColumnRenamed(
+        "login_time", "last_login"
+    )
+    return latest.join(users.select("login_id"), "login_id", "left_semi")
+
+
 def latest_per_key(
     rows: DataFrame, key: str = "login_id", time: str = "last_login"
 ) -> DataFrame:

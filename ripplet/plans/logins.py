@@ -92,7 +92,7 @@ def run_login_upsert(
     upsert_folder = batch_folder_writer(updates)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = joins.latest_per_key(enrich_batch(batch))
+        latest = joins.latest_known_logins(joins.parse_logins(batch), users())
         upsert_folder(latest, batch_id)
         if seed is not None and batch_id > 0 and batch_id % compact_every == 0:
             current_users(spark, seed, updates, upto=batch_id, compacting=True).write.mode("overwrite").parquet(
