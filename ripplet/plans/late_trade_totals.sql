@@ -1,0 +1,31 @@
+-- Trade window totals without trades that arrived behind the watermark (the
+-- latest event time of earlier arrivals less 30 minutes), and the count
+-- dropped per window.
+WITH d AS ({decoded_trades}),
+a AS (
+  SELECT "partition", "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival
+  FROM trade_messages
+),
+t AS (
+  SELECT a.arrival, d."partition", d."offset", d.CreatedTime,
+         CASE WHEN lower(d.Type) = 'buy' THEN CAST(d.Amount AS DOUBLE) ELSE 0.0 END AS Buy,
+         CASE WHEN lower(d.Type) = 'sell' THEN CAST(d.Amount AS DOUBLE) ELSE 0.0 END AS Sell
+  FROM d JOIN a ON d."partition" = a."partition" AND d."offset" = a."offset"
+),
+w AS (
+  SELECT *,
+         max(CreatedTime) OVER (ORDER BY arrival, "partition", "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 30 MINUTE AS wm,
+         time_bucket(INTERVAL 15 MINUTE, CreatedTime) AS start
+  FROM t
+),
+f AS (
+  SELECT *, coalesce(start + INTERVAL 15 MINUTE <= wm, false) AS late
+  FROM w WHERE CreatedTime IS NOT NULL
+)
+SELECT start, start + INTERVAL 15 MINUTE AS "end",
+       sum(CASE WHEN NOT late THEN Buy END) AS Total_Buy,
+       sum(CASE WHEN NOT late THEN Sell END) AS Total_Sell,
+       count(*) FILTER (WHERE late) AS late_trades
+FROM f GROUP BY start

@@ -145,3 +145,24 @@ def test_quantile_rank_error_within_one_percent(spark):
         assert r.trades == 10000
         assert abs(values.index(r.p50) - 0.5 * 10000) <= 100
         assert abs(values.index(r.p95) - 0.95 * 10000) <= 100
+
+
+def test_arrival_watermark_across_buckets(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(300):
+        arrival = base + dt.timedelta(seconds=20 * i)
+        event = arrival - dt.timedelta(minutes=rng.choice([0, 1, 5, 40, 90]))
+        rows.append((arrival, 0, i, None if i % 37 == 0 else event))
+    df = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, CreatedTime timestamp")
+    got = {r.offset: r.watermark for r in trading.arrival_watermark(
+        df, "CreatedTime", ["timestamp", "partition", "offset"], "30 minutes", "1 minute").collect()}
+    latest = None
+    for arrival, _, offset, event in rows:
+        want = None if latest is None else latest - dt.timedelta(minutes=30)
+        assert got[offset] == want
+        if event is not None:
+            latest = event if latest is None else max(latest, event)
