@@ -41,7 +41,7 @@ def read_pairs(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _streamed_join(
-    spark: SparkSession, data_dir: str, job: str, trigger: str | None, **join_args
+    spark: SparkSession, data_dir: str, job: str, **join_args
 ) -> DataFrame:
     base = run_dir(spark, job)
     drain(
@@ -50,7 +50,7 @@ def _streamed_join(
             stream_table(spark, data_dir, "ad_clicks"),
             f"{base}/out",
             f"{base}/checkpoint",
-            trigger=trigger,
+            trigger=None,
             **join_args,
         )
     )
@@ -58,40 +58,40 @@ def _streamed_join(
 
 
 def impression_click_join(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Impression stream joined to click stream on id, no time bounds."""
-    return _streamed_join(spark, data_dir, "impression_click_join", trigger)
+    return _streamed_join(spark, data_dir, "impression_click_join")
 
 
 def impression_click_watermark_join(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """The id join with a 30-minute watermark on each side: late rows are
     dropped, but with no time condition, state is never evicted."""
     return _streamed_join(
-        spark, data_dir, "impression_click_watermark_join", trigger, delay=joins.LATE_DELAY
+        spark, data_dir, "impression_click_watermark_join", delay=joins.LATE_DELAY
     )
 
 
 def impression_click_interval_join(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Clicks 0 to 15 minutes after an impression with the same id; the
     range and 30-minute watermarks let state be evicted."""
     return _streamed_join(
-        spark, data_dir, "impression_click_interval_join", trigger,
+        spark, data_dir, "impression_click_interval_join",
         within=joins.CLICK_WINDOW, delay=joins.LATE_DELAY,
     )
 
 
 def impression_click_left_join(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """The interval join plus unclicked impressions, emitted with a null
     click once the watermark passes their range (append mode)."""
     return _streamed_join(
-        spark, data_dir, "impression_click_left_join", trigger,
+        spark, data_dir, "impression_click_left_join",
         within=joins.CLICK_WINDOW, how="left", delay=joins.LATE_DELAY,
     )
 

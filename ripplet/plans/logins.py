@@ -107,7 +107,7 @@ def run_login_upsert(
 
 
 def login_enrich_upsert(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Stream logins, enrich them from the users table, and write each user's
     latest login time back into that keyed table.  Production trigger: one
@@ -119,7 +119,7 @@ def login_enrich_upsert(
     drain(
         run_login_upsert(
             spark, logins, lambda: current_users(spark, seed, updates), updates,
-            f"{base}/checkpoint", trigger, seed=seed,
+            f"{base}/checkpoint", None, seed=seed,
         )
     )
     return current_users(spark, seed, updates)

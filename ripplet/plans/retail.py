@@ -11,7 +11,7 @@ from ripplet.functions.messages import from_messages, to_messages
 from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
-from ripplet.streaming.run import await_all, drain
+from ripplet.streaming.run import DEFAULT_TIMEOUT_SECONDS, drain, fan_out
 from ripplet.streaming.sinks import read_current, write_files, write_versions
 from ripplet.streaming.topics import Topic
 
@@ -133,12 +133,12 @@ def flatten_invoice_topic(
 
 
 def invoice_topic_flatten(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Invoice messages from the earliest offset, flattened to JSON files."""
     base = run_dir(spark, "invoice_topic_flatten")
     envelope = stream_table(spark, data_dir, "invoice_messages")
-    drain(flatten_invoice_topic(spark, envelope, f"{base}/out", f"{base}/checkpoint", trigger))
+    drain(flatten_invoice_topic(spark, envelope, f"{base}/out", f"{base}/checkpoint", None))
     return read_flat_lines(spark, f"{base}/out")
 
 
@@ -158,7 +158,7 @@ def read_notifications(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def loyalty_points_publish(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, topic: Topic | None = None
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
 ) -> DataFrame:
     """Loyalty notification per invoice message, published in append mode.
     Production trigger: one minute."""
@@ -167,12 +167,12 @@ def loyalty_points_publish(
     invoices = decode_invoices(
         stream_table(spark, data_dir, "invoice_messages"), fields=schemas.NOTIFY_FIELDS
     )
-    drain(topic.publish(notification_messages(invoices), f"{base}/checkpoint", trigger=trigger))
+    drain(topic.publish(notification_messages(invoices), f"{base}/checkpoint", trigger=None))
     return read_notifications(spark, topic)
 
 
 def invoice_fanout(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, topic: Topic | None = None
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
 ) -> DataFrame:
     """One decoded invoice stream feeding two named queries, each with its
     own checkpoint: notifications to a topic and flat lines to JSON files.
@@ -183,17 +183,21 @@ def invoice_fanout(
         stream_table(spark, data_dir, "invoice_messages"),
         fields=(*schemas.FLATTEN_FIELDS, *schemas.NOTIFY_FIELDS),
     )
-    queries = [
-        topic.publish(
-            notification_messages(invoices), f"{base}/checkpoint-notify", trigger=trigger,
-            query_name=f"notify_{base.rsplit('/', 1)[-1]}",
-        ),
-        write_files(
-            retail.flatten_invoices(invoices), f"{base}/lines", f"{base}/checkpoint-lines",
-            "json", trigger, name=f"lines_{base.rsplit('/', 1)[-1]}",
-        ),
-    ]
-    await_all(queries)
+    run = base.rsplit("/", 1)[-1]
+    fan_out(
+        invoices,
+        {
+            f"notify_{run}": lambda df, name: topic.publish(
+                notification_messages(df), f"{base}/checkpoint-notify", trigger=None,
+                query_name=name,
+            ),
+            f"lines_{run}": lambda df, name: write_files(
+                retail.flatten_invoices(df), f"{base}/lines", f"{base}/checkpoint-lines",
+                "json", None, name=name,
+            ),
+        },
+        timeout=DEFAULT_TIMEOUT_SECONDS,
+    )
     return read_notifications(spark, topic).select(*NOTIFICATION_FIELDS)
 
 
@@ -240,7 +244,7 @@ def read_rewards(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def rewards_chained_jobs(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, fmt: str = "json"
+    spark: SparkSession, data_dir: str, fmt: str = "json"
 ) -> DataFrame:
     """Two linked jobs with their own checkpoints: flat lines with card
     numbers to an intermediate topic, then PRIME rewards per card from it."""
@@ -248,17 +252,17 @@ def rewards_chained_jobs(
     hop = Topic("invoice-lines", folder=f"{base}/lines")
     out = Topic("customer-rewards", folder=f"{base}/rewards")
     envelope = stream_table(spark, data_dir, "invoice_messages")
-    drain(publish_flat_lines(envelope, hop, f"{base}/checkpoint-lines", fmt, trigger))
-    drain(keep_rewards(spark, hop, out, f"{base}/checkpoint-rewards", fmt, trigger))
+    drain(publish_flat_lines(envelope, hop, f"{base}/checkpoint-lines", fmt, None))
+    drain(keep_rewards(spark, hop, out, f"{base}/checkpoint-rewards", fmt, None))
     return read_rewards(spark, out)
 
 
 def prime_customer_rewards(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, fmt: str = "json"
+    spark: SparkSession, data_dir: str, fmt: str = "json"
 ) -> DataFrame:
     """PRIME rewards per card, kept by a stateful stream over published flat
     invoice lines and republished as JSON keyed by card."""
-    return rewards_chained_jobs(spark, data_dir, trigger, fmt)
+    return rewards_chained_jobs(spark, data_dir, fmt)
 
 
 # --- re-delivered copies and hourly sales ----------------------------------------
@@ -312,26 +316,26 @@ def hourly_store_sales(invoices: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 
 def invoice_message_dedup(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Invoice messages with re-delivered copies removed, one row per invoice
     number, written by a stream with bounded dedup state."""
     base = run_dir(spark, "invoice_message_dedup")
     envelope = stream_table(spark, data_dir, "invoice_messages")
-    drain(publish_unique_invoices(envelope, f"{base}/out", f"{base}/checkpoint", trigger))
+    drain(publish_unique_invoices(envelope, f"{base}/out", f"{base}/checkpoint", None))
     return spark.read.schema(schemas.INVOICE).parquet(f"{base}/out")
 
 
 def store_hourly_sales(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Two linked jobs: unique invoices from the message stream, then
     invoices and sales per store and hour, kept in update mode."""
     base = run_dir(spark, "store_hourly_sales")
     envelope = stream_table(spark, data_dir, "invoice_messages")
-    drain(publish_unique_invoices(envelope, f"{base}/unique", f"{base}/checkpoint-unique", trigger))
+    drain(publish_unique_invoices(envelope, f"{base}/unique", f"{base}/checkpoint-unique", None))
     unique = spark.readStream.schema(schemas.INVOICE).parquet(f"{base}/unique")
     sales = hourly_store_sales(unique)
-    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", trigger,
+    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", None,
                          keys=["StoreID", "start"]))
     return read_current(spark, f"{base}/sales", ["StoreID", "start"])

@@ -52,20 +52,20 @@ def read_sliding_max(spark: SparkSession, out: str, mode: str = "update") -> Dat
 
 
 def sliding_sensor_max(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Sliding sensor maxima from a stream of producer lines, update mode."""
     base = run_dir(spark, "sliding_sensor_max")
     lines = stream_table(spark, data_dir, "sensor_lines")
-    drain(run_sliding_max(lines, f"{base}/out", f"{base}/checkpoint", "update", trigger))
+    drain(run_sliding_max(lines, f"{base}/out", f"{base}/checkpoint", "update", None))
     return read_sliding_max(spark, f"{base}/out")
 
 
 def sliding_sensor_max_append(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Sliding sensor maxima in append mode: windows the watermark closed."""
     base = run_dir(spark, "sliding_sensor_max_append")
     lines = stream_table(spark, data_dir, "sensor_lines")
-    drain(run_sliding_max(lines, f"{base}/out", f"{base}/checkpoint", "append", trigger))
+    drain(run_sliding_max(lines, f"{base}/out", f"{base}/checkpoint", "append", None))
     return read_sliding_max(spark, f"{base}/out", "append")

@@ -89,44 +89,44 @@ def read_window_totals(spark: SparkSession, out: str, mode: str = "update") -> D
 
 
 def tumbling_trade_totals(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Stream of trade messages from the earliest offset -> 15-minute buy and
     sell totals across brokers, 30-minute watermark, update mode."""
     base = run_dir(spark, "tumbling_trade_totals")
     envelope = stream_table(spark, data_dir, "trade_messages")
-    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", trigger))
+    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", None))
     return read_window_totals(spark, f"{base}/out")
 
 
 def trade_totals_append_mode(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """15-minute totals in append mode: only windows the watermark closed."""
     base = run_dir(spark, "trade_totals_append_mode")
     envelope = stream_table(spark, data_dir, "trade_messages")
-    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "append", trigger))
+    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "append", None))
     return read_window_totals(spark, f"{base}/out", "append")
 
 
 def trade_window_result_table(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, name: str = RESULT_TABLE
+    spark: SparkSession, data_dir: str, name: str = RESULT_TABLE
 ) -> DataFrame:
     """Streaming window totals kept as the SQL table ``name``, one current
     row per window; queried with SQL once the input is drained."""
     base = run_dir(spark, "trade_window_result_table")
     envelope = stream_table(spark, data_dir, "trade_messages")
-    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", trigger))
+    drain(run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", None))
     register_result_table(spark, name, f"{base}/out", ["start"])
     return spark.sql(f"SELECT * FROM {name}")
 
 
 def trade_running_net_position(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Running buy and sell totals and net position over the stored
     15-minute windows, in window order."""
-    windows = tumbling_trade_totals(spark, data_dir, trigger)
+    windows = tumbling_trade_totals(spark, data_dir)
     return trading.net_position(windows)
 
 

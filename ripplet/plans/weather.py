@@ -61,29 +61,29 @@ def station_table(spark: SparkSession, out: str, name: str = RESULT_TABLE) -> Da
 
 
 def _station_job(
-    spark: SparkSession, data_dir: str, keep: str, job: str, trigger: str | None
+    spark: SparkSession, data_dir: str, keep: str, job: str
 ) -> str:
     base = run_dir(spark, job)
     events = stream_table(spark, data_dir, "weather_events")
-    drain(run_station_averages(events, f"{base}/out", f"{base}/checkpoint", keep, trigger))
+    drain(run_station_averages(events, f"{base}/out", f"{base}/checkpoint", keep, None))
     return f"{base}/out"
 
 
 def station_moving_average(
-    spark: SparkSession, data_dir: str, trigger: str | None = None, name: str = RESULT_TABLE
+    spark: SparkSession, data_dir: str, name: str = RESULT_TABLE
 ) -> DataFrame:
     """Per station, means over its latest 10 events, from keyed state over a
     stream, queried through the SQL table ``name`` once input is drained."""
-    station_table(spark, _station_job(spark, data_dir, "last", "station_moving_average", trigger), name)
+    station_table(spark, _station_job(spark, data_dir, "last", "station_moving_average"), name)
     return spark.sql(f"SELECT {', '.join(AVERAGE_COLUMNS)} FROM {name}")
 
 
 def station_first_n_average(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Per station, means over its first 10 events (a frozen count window)."""
     name = "station_first_averages"
-    station_table(spark, _station_job(spark, data_dir, "first", "station_first_n_average", trigger), name)
+    station_table(spark, _station_job(spark, data_dir, "first", "station_first_n_average"), name)
     return spark.sql(f"SELECT {', '.join(AVERAGE_COLUMNS)} FROM {name}")
 
 
@@ -101,9 +101,9 @@ def warming_up(spark: SparkSession, table: str = RESULT_TABLE) -> DataFrame:
 
 
 def warmup_stations(
-    spark: SparkSession, data_dir: str, trigger: str | None = None
+    spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Stations still warming up after the moving-average job drained."""
     name = "station_averages_warmup"
-    station_table(spark, _station_job(spark, data_dir, "last", "warmup_stations", trigger), name)
+    station_table(spark, _station_job(spark, data_dir, "last", "warmup_stations"), name)
     return warming_up(spark, name)

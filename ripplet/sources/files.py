@@ -65,13 +65,19 @@ def stream_parquet(
 
 
 def stream_json(
-    spark: SparkSession, path: str, schema: T.StructType | str, max_files: int | None = 1
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None,
+    max_files: int | None = 1,
 ) -> DataFrame:
     """Stream new JSON-lines files from a folder, ``max_files`` per micro-batch.
 
-    The schema is declared, never inferred: inference would sort fields by
-    name and widen integers.
+    Declare the schema: inference (``schema=None``) reads the files present
+    now, sorts fields by name and widens integers to ``bigint``, and cannot
+    change once the query has started.
     """
+    if schema is None:
+        schema = spark.read.json(path).schema
     reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

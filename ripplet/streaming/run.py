@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Upper bound on how long a bounded run may take before it is stopped.
@@ -101,3 +101,21 @@ def idle_batches(spark: SparkSession, enabled: bool = True):
             spark.conf.unset(IDLE_BATCHES)
         else:
             spark.conf.set(IDLE_BATCHES, previous)
+
+
+def fan_out(
+    df: DataFrame,
+    branches: Mapping[str, Callable[[DataFrame, str], StreamingQuery]],
+    timeout: float | None = DEFAULT_TIMEOUT_SECONDS,
+) -> list[StreamingQuery]:
+    """Start one query per branch over the same stream and supervise them.
+
+    Each branch gets the stream and its query name, and starts its own sink
+    with its own checkpoint.  With ``timeout``, waits for all of them (for
+    bounded runs) and stops the rest if one fails; with ``None``, returns the
+    running queries.
+    """
+    queries = [start(df, name) for name, start in branches.items()]
+    if timeout is None:
+        return queries
+    return await_all(queries, timeout)
