@@ -130,3 +130,22 @@ def test_left_join_emits_unclicked_after_watermark(spark, scratch):
     # Watermark 11:30: every 10:xx impression's range has passed.
     assert got == [("101", True), ("102", False), ("103", True), ("104", False), ("105", True),
                    ("106", False), ("200", False)]
+
+
+def test_watermarked_join_drops_late_rows(spark, scratch):
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    imp_stream = stream_parquet(spark, f"{scratch}/imps/*", IMPS, max_files=1)
+    click_stream = stream_parquet(spark, f"{scratch}/clicks/*", CLICKS, max_files=1)
+    # Invented arrivals: two on-time batches move both watermarks to 11:30,
+    # then an impression and a click for 09:00 arrive late.
+    batches = [
+        ([("1", "2024-01-01 11:00:00", "X")], [("1", "2024-01-01 11:05:00")]),
+        ([("2", "2024-01-01 12:00:00", "X")], [("2", "2024-01-01 12:00:00")]),
+        ([("3", "2024-01-01 12:01:00", "X")], [("3", "2024-01-01 12:02:00")]),
+        ([("4", "2024-01-01 09:00:00", "X")], [("4", "2024-01-01 09:01:00")]),
+    ]
+    for i, (imps, clicks) in enumerate(batches):
+        spark.createDataFrame(imps, IMPS).coalesce(1).write.parquet(f"{scratch}/imps/part-{i:04d}")
+        spark.createDataFrame(clicks, CLICKS).coalesce(1).write.parquet(f"{scratch}/clicks/part-{i:04d}")
+    drain(run_click_join(imp_stream, click_stream, out, cp, delay="30 minutes", trigger=None))
+    assert sorted(r.ImpressionId for r in read_pairs(spark, out).collect()) == ["1", "2", "3"]
