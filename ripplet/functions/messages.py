@@ -20,15 +20,29 @@ def _as_text(col: str) -> Column:
     return F.col(col).cast("string")
 
 
+# Hidden field that receives the text of a document the parser rejects.
+_CORRUPT = "__corrupt_record"
+
+
 def decode_json(col: Column | str, schema: str | T.StructType) -> Column:
     """Decode UTF-8 JSON text or bytes into a struct.
 
     Field names match case-sensitively, undeclared fields are ignored, a
-    missing field is null, and a null, empty or malformed document gives a
-    struct whose fields are all null.
+    missing field is null, and a value of the wrong type is null.  A null,
+    empty, truncated or otherwise malformed document gives a null struct, so
+    every decoded field is null: the parser would otherwise keep the fields
+    it read before the break.  Only documents the parser flags are parsed a
+    second time to confirm they are not valid JSON.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c.cast("string"), schema, {"mode": "PERMISSIVE"})
+    text = c.cast("string")
+    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    flagged = T.StructType([*st.fields, T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(
+        text, flagged, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    )
+    broken = parsed[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()
+    return F.when(~broken, parsed.dropFields(_CORRUPT))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -109,7 +109,9 @@ def test_decode_tolerates_bad_messages(spark):
     # Made-up message values: one good, one truncated, one empty, one null,
     # one with an undeclared field and a wrongly-cased name.
     good = json.dumps({"InvoiceNumber": "9", "TotalAmount": 3.5, "TaxableAmount": 1})
-    values = [good, good[:10], "", None, '{"invoicenumber": "x", "StoreID": "S"}']
+    cut_in_lines = '{"InvoiceNumber": "8", "TotalAmount": 1.0, "InvoiceLineItems": [{"ItemCode": "1", "TotalValue": 21.'
+    wrong_type = '{"InvoiceNumber": "7", "TotalAmount": "lots", "StoreID": "S7"}'
+    values = [good, good[:10], "", None, '{"invoicenumber": "x", "StoreID": "S"}', cut_in_lines, wrong_type]
     env = spark.createDataFrame([(v,) for v in values], "value string").select(
         F.col("value").cast("binary").alias("value")
     )
@@ -120,6 +122,8 @@ def test_decode_tolerates_bad_messages(spark):
         (None, None, None),
         (None, None, None),
         (None, None, "S"),
+        (None, None, None),
+        ("7", None, "S7"),
     ]
 
 
