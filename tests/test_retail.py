@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ripplet import schemas
@@ -150,3 +152,17 @@ def test_distinct_cards_estimate_within_five_percent(spark):
     assert got["S9"] == 0
     for store in ("S0", "S1", "S2"):
         assert abs(got[store] - 500) <= 25
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cuts=st.lists(st.floats(min_value=0.0, max_value=0.999), min_size=5, max_size=20))
+def test_any_truncation_decodes_to_all_nulls(spark, cuts):
+    whole = json.dumps(
+        _invoice("5", "c5", "PRIME", [("a", 10.25), ("b", 3.0)], total=13.25), ensure_ascii=False
+    )
+    values = [whole] + [whole[: int(c * len(whole))] for c in cuts]
+    env = spark.createDataFrame([(v,) for v in values], "value string")
+    rows = from_messages(env, schemas.INVOICE).collect()
+    assert rows[0].InvoiceNumber == "5" and len(rows[0].InvoiceLineItems) == 2
+    for r in rows[1:]:
+        assert all(v is None for v in r)
