@@ -18,25 +18,28 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder for checkpoints and job outputs.
 
-    On a local session with no setting, a fresh folder is created and
-    registered as the session's checkpoint folder.  On a cluster the setting is
-    required: a machine-local folder would vanish with its executor.
+    That is the folder named by ``spark.checkpoint.dir``, or the folder the
+    application registered with ``SparkContext.setCheckpointDir``.  On a
+    local session with neither, a fresh folder is created and registered.
+    On a cluster one of them is required: a machine-local folder would
+    vanish with its executor.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running jobs"
         )
-    base = tempfile.mkdtemp(prefix="ripplet-")
-    spark.conf.set(CHECKPOINT_KEY, base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ripplet-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
