@@ -16,33 +16,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(col: str) -> Column:
-    return F.col(col).cast("string")
-
-
 # Hidden field that receives the text of a document the parser rejects.
 _CORRUPT = "__corrupt_record"
 
 
-def decode_json(col: Column | str, schema: str | T.StructType) -> Column:
-    """Decode UTF-8 JSON text or bytes into a struct.
+def _struct(schema: str | T.StructType) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def decode_json(
+    df: DataFrame,
+    col: str,
+    schema: str | T.StructType,
+    keep: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Decode UTF-8 JSON text or bytes in ``col`` into top-level columns,
+    after the ``keep`` columns.
 
     Field names match case-sensitively, undeclared fields are ignored, a
     missing field is null, and a value of the wrong type is null.  A null,
-    empty, truncated or otherwise malformed document gives a null struct, so
-    every decoded field is null: the parser would otherwise keep the fields
-    it read before the break.  Only documents the parser flags are parsed a
-    second time to confirm they are not valid JSON.
+    empty, truncated or otherwise malformed document gives null in every
+    decoded column (the parser alone would keep the fields it read before
+    the break).  Each document is parsed once; only documents the parser
+    flags are checked a second time for being valid JSON.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    st = _struct(schema)
     flagged = T.StructType([*st.fields, T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(
-        text, flagged, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    text = F.col(col).cast("string")
+    kept = [F.col(k) if isinstance(k, str) else k for k in keep]
+    parsed = df.select(
+        *kept,
+        text.alias("__text"),
+        F.from_json(
+            text, flagged, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+        ).alias("__parsed"),
+    )
+    broken = F.col("__parsed")[_CORRUPT].isNotNull() & F.try_parse_json("__text").isNull()
+    names = [c for c in parsed.columns if c not in ("__text", "__parsed")]
+    return parsed.select(
+        *names,
+        *[F.when(~broken, F.col("__parsed")[f.name]).alias(f.name) for f in st.fields],
     )
-    broken = parsed[_CORRUPT].isNotNull() & F.try_parse_json(text).isNull()
-    return F.when(~broken, parsed.dropFields(_CORRUPT))
 
 
 def encode_json(*cols: Column | str) -> Column:
@@ -64,17 +78,17 @@ def from_messages(
     envelope columns such as ``partition`` and ``offset`` in front.  Every
     message gives one row, even when its value cannot be decoded.
     """
+    front: list[str | Column] = list(keep)
+    if key_as:
+        front.append(F.col("key").cast("string").alias(key_as))
     if fmt == "json":
-        decoded = decode_json(value, schema)
-    elif fmt == "avro":
+        return decode_json(df, value, schema, front)
+    if fmt == "avro":
         decoded = avro_decode(F.col(value), _avro_schema(schema))
-    else:
-        raise ValueError(f"unknown message format {fmt!r}")
-    cols: list[Column] = [F.col(k) for k in keep]
-    if key_as:
-        cols.append(_as_text("key").alias(key_as))
-    cols.append(decoded.alias("__msg"))
-    return df.select(*cols).select(*keep, *([key_as] if key_as else []), "__msg.*")
+        return df.select(*front, decoded.alias("__msg")).select(
+            *[c for c in df.select(*front).columns], "__msg.*"
+        )
+    raise ValueError(f"unknown message format {fmt!r}")
 
 
 def to_messages(

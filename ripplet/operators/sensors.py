@@ -25,11 +25,11 @@ def line_messages(lines: DataFrame, col: str = "value", sep: str = ":") -> DataF
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Keyed sensor messages as ``(SensorID, CreatedTime, Reading)`` with a
     parsed UTC event time; malformed values give nulls."""
-    body = decode_json("value", schemas.SENSOR_READING)
-    return messages.select(
-        F.col("key").cast("string").alias("SensorID"),
-        parse_event_time(body["CreatedTime"]).alias("CreatedTime"),
-        body["Reading"].alias("Reading"),
+    body = decode_json(
+        messages, "value", schemas.SENSOR_READING, [F.col("key").cast("string").alias("SensorID")]
+    )
+    return body.select(
+        "SensorID", parse_event_time("CreatedTime").alias("CreatedTime"), "Reading"
     )
 
 
