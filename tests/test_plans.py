@@ -82,3 +82,11 @@ def test_only_station_state_runs_python(spark, sf):
     plan = _plan(count_window_average(read_table(spark, sf, "weather_events")))
     assert "MapInPandas" in plan
     assert not any(node in _plan(weather.weather_record_map(spark, sf)) for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize(
+    "job", [retail.invoice_message_decode, trading.trade_message_decode, sensors.sensor_reading_decode,
+            trading.trade_side_split]
+)
+def test_each_message_is_parsed_once(spark, sf, job):
+    assert _plan(job(spark, sf)).count("from_json(") == 1
