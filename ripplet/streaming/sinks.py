@@ -118,6 +118,18 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> BatchWriter:
     return write
 
 
+SLOT_COLUMN = "slot"
+
+
+def _slot_writer(path: str) -> BatchWriter:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode(
+            "overwrite"
+        ).parquet(f"{path}/{SLOT_COLUMN}={batch_id % 2}")
+
+    return write
+
+
 # Sub-folder holding compacted copies of a versioned result; names starting
 # with an underscore are skipped when Spark lists the batch folders.
 COMPACTED = "_compacted"
@@ -134,14 +146,19 @@ def write_versions(
     keys: Sequence[str] | None = None,
     compact_every: int | None = 100,
 ) -> StreamingQuery:
-    """Store update- or complete-mode output as one folder per micro-batch.
-
-    With ``keys`` (update output), every ``compact_every`` batches the
-    current rows are also written to ``<path>/_compacted/upto=<id>``, so a
-    reader combines one compacted copy with at most ``compact_every`` batch
-    folders however long the stream runs.  Complete output needs no
-    compaction: its latest batch is the whole result.
+    """Store update- or complete-mode output for readers.
+
+    Update output is kept as one folder per micro-batch.  With ``keys``,
+    every ``compact_every`` batches the current rows are also written to
+    ``<path>/_compacted/upto=<id>``, so a reader combines one compacted copy
+    with at most ``compact_every`` batch folders however long the stream
+    runs.  Complete output is the whole result every batch, so only two
+    copies are kept: batch ``id`` overwrites slot ``id % 2``, and readers
+    take the slot with the higher batch id (the other slot stays whole while
+    one is rewritten, and a replayed batch rewrites its own slot).
     """
+    if mode == "complete":
+        return write_batches(df, [_slot_writer(path)], checkpoint, mode, trigger, name)
     folder = batch_folder_writer(path)
     writers: list[BatchWriter] = [folder]
     if keys and compact_every:
@@ -187,8 +204,9 @@ def read_current(
     With ``keys`` (update output), each key's row from its latest batch,
     starting from the newest compacted copy; the choice is a ``max_by``
     aggregate, partial per task, so no key's history is gathered in one
-    place.  Without keys (complete output), the rows of the latest batch.
-    ``upto`` reads the result as it stood after that batch.
+    place.  Complete output (written in slots) gives the rows of the newer
+    slot, which already hold one row per key.  ``upto`` reads update output
+    as it stood after that batch.
     """
     reader = spark.read
     if schema is not None:
@@ -196,8 +214,8 @@ def read_current(
     versions = reader.parquet(path)
     if upto is not None:
         versions = versions.where(F.col(BATCH_COLUMN) <= upto)
-    data_cols = [c for c in versions.columns if c != BATCH_COLUMN]
-    if keys:
+    data_cols = [c for c in versions.columns if c not in (BATCH_COLUMN, SLOT_COLUMN)]
+    if keys and SLOT_COLUMN not in versions.columns:
         base, since = latest_compacted(spark, path, upto, strict=compacting)
         if base is not None:
             versions = versions.where(F.col(BATCH_COLUMN) > since).unionByName(
