@@ -39,19 +39,24 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear.
 
-    The folder is watched for files named ``<name>.parquet``; each new file is
-    read once, and a checkpointed query never reads it again.  The schema is
-    taken from the current file footer unless given.
+    The table is ``<data_dir>/<name>.parquet``: a folder of part files (the
+    usual layout, streamed as a folder) or a single file (the folder is
+    watched for files of that name).  Each new file is read once, and a
+    checkpointed query never reads it again.  The schema is taken from the
+    current files unless given.
     """
+    path = table_path(data_dir, name)
+    current = spark.read.parquet(path)
     if schema is None:
-        schema = read_table(spark, data_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+        schema = current.schema
+    files = current.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def stream_parquet(

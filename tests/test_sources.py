@@ -89,3 +89,19 @@ def test_avro_round_trip_when_available(spark):
     env = to_messages(df, "a", fmt="avro", schema="a string, b int, c string")
     back = from_messages(env, "a string, b int, c string", fmt="avro")
     assert back.collect() == df.collect()
+
+
+def test_table_stream_reads_folder_and_single_file_layouts(spark, scratch, data_root):
+    from ripplet.plans.trading import tumbling_trade_totals
+    from ripplet.sources.files import read_table, stream_table
+
+    single = str(data_root / "sf0.001")
+    folder = f"{scratch}/tables"
+    read_table(spark, single, "trade_messages").repartition(3).write.parquet(
+        f"{folder}/trade_messages.parquet"
+    )
+    stream = stream_table(spark, folder, "trade_messages")
+    assert stream.isStreaming
+    got = sorted(map(tuple, tumbling_trade_totals(spark, folder).collect()))
+    want = sorted(map(tuple, tumbling_trade_totals(spark, single).collect()))
+    assert got == want and len(got) > 0
