@@ -39,30 +39,37 @@ def login_user_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.enrich(logins, read_table(spark, data_dir, "users"))
 
 
-def current_users(
-    spark: SparkSession,
-    seed: DataFrame,
-    updates: str,
-    upto: int | None = None,
-    compacting: bool = False,
-) -> DataFrame:
-    """The keyed users table: ``seed`` (or the newest compacted copy of the
-    table) with each user's later updates applied, optionally as it stood
-    after batch ``upto``."""
-    table = seed.select("login_id", "user_name", "last_login")
+def latest_updates(
+    spark: SparkSession, updates: str, upto: int | None = None, compacting: bool = False
+) -> DataFrame | None:
+    """Every stored update, as ``(login_id, last_login)`` rows: the newest
+    compacted copy plus the batch folders written after it (up to batch
+    ``upto``).  None before the first batch."""
     base, since = latest_compacted(spark, updates, upto, strict=compacting)
-    if base is not None:
-        table = base.select(*table.columns)
     changes = read_if_present(
         lambda: spark.read.schema(UPDATE + ", batch_id bigint").parquet(updates)
     )
-    if changes is None:
-        return table
-    if since is not None:
-        changes = changes.where(F.col(BATCH_COLUMN) > since)
-    if upto is not None:
-        changes = changes.where(F.col(BATCH_COLUMN) <= upto)
-    return joins.apply_latest(table, changes)
+    if changes is not None:
+        if since is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) > since)
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+        changes = changes.select("login_id", "last_login")
+    if base is not None:
+        base = base.select("login_id", "last_login")
+        return base if changes is None else base.unionByName(changes)
+    return changes
+
+
+def current_users(
+    spark: SparkSession, seed: DataFrame, updates: str, upto: int | None = None
+) -> DataFrame:
+    """The keyed users table: ``seed`` with each user's latest stored login
+    time applied (optionally as it stood after batch ``upto``).  Pass a fresh
+    read of the seed table to see users added to it since."""
+    table = seed.select("login_id", "user_name", "last_login")
+    changes = latest_updates(spark, updates, upto)
+    return table if changes is None else joins.apply_latest(table, changes)
 
 
 def run_login_upsert(
@@ -73,17 +80,16 @@ def run_login_upsert(
     checkpoint: str,
     trigger: str | None = "1 minute",
     enriched: str | None = None,
-    seed: DataFrame | None = None,
     compact_every: int = 100,
 ) -> StreamingQuery:
     """Stream logins, enrich each micro-batch from a fresh read of ``users()``
     and upsert the latest login time per user into ``updates``.
 
     ``enriched`` also stores each batch's enriched logins.  The batch is
-    cached while its writers run and released afterwards.  With ``seed``,
-    every ``compact_every`` batches the whole current table is written to
-    ``<updates>/_compacted/upto=<id>``, so reads combine one compacted copy
-    with a bounded number of update folders.
+    cached while its writers run and released afterwards.  Every
+    ``compact_every`` batches the stored updates are reduced to one row per
+    user in ``<updates>/_compacted/upto=<id>``, so reads combine one
+    compacted copy with a bounded number of update folders.
     """
 
     def enrich_batch(batch: DataFrame) -> DataFrame:
@@ -94,8 +100,9 @@ def run_login_upsert(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = joins.latest_known_logins(joins.parse_logins(batch), users())
         upsert_folder(latest, batch_id)
-        if seed is not None and batch_id > 0 and batch_id % compact_every == 0:
-            current_users(spark, seed, updates, upto=batch_id, compacting=True).write.mode("overwrite").parquet(
+        if batch_id > 0 and batch_id % compact_every == 0:
+            stored = latest_updates(spark, updates, upto=batch_id, compacting=True)
+            joins.latest_per_key(stored).write.mode("overwrite").parquet(
                 f"{updates}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
             )
 
@@ -106,23 +113,19 @@ def run_login_upsert(
     return write_batches(logins, writers, checkpoint, "append", trigger)
 
 
-def login_enrich_upsert(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def login_enrich_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream logins, enrich them from the users table, and write each user's
     latest login time back into that keyed table.  Production trigger: one
     minute."""
     base = run_dir(spark, "login_enrich_upsert")
-    seed = read_table(spark, data_dir, "users")
     updates = f"{base}/updates"
+
+    def users() -> DataFrame:
+        return current_users(spark, read_table(spark, data_dir, "users"), updates)
+
     logins = stream_table(spark, data_dir, "logins")
-    drain(
-        run_login_upsert(
-            spark, logins, lambda: current_users(spark, seed, updates), updates,
-            f"{base}/checkpoint", None, seed=seed,
-        )
-    )
-    return current_users(spark, seed, updates)
+    drain(run_login_upsert(spark, logins, users, updates, f"{base}/checkpoint", None))
+    return users()
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

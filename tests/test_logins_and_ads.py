@@ -44,7 +44,7 @@ def test_upsert_latest_wins_and_replay_is_harmless(spark, scratch):
     load = lambda: current_users(spark, users, updates)
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, LOGINS).write.parquet(f"{src}/part-{i:04d}")
-        drain(run_login_upsert(spark, stream, load, updates, cp, None, seed=users, compact_every=1))
+        drain(run_login_upsert(spark, stream, load, updates, cp, None, compact_every=1))
         if i == 1:
             # Pretend the query stopped before recording batch 1 as done.
             import os
@@ -149,3 +149,24 @@ def test_watermarked_join_drops_late_rows(spark, scratch):
         spark.createDataFrame(clicks, CLICKS).coalesce(1).write.parquet(f"{scratch}/clicks/part-{i:04d}")
     drain(run_click_join(imp_stream, click_stream, out, cp, delay="30 minutes", trigger=None))
     assert sorted(r.ImpressionId for r in read_pairs(spark, out).collect()) == ["1", "2", "3"]
+
+
+def test_upsert_sees_users_added_to_the_seed_table(spark, scratch):
+    seed_dir, src = f"{scratch}/users", f"{scratch}/in"
+    updates, cp = f"{scratch}/updates", f"{scratch}/cp"
+    _users(spark).write.parquet(f"{seed_dir}/part-0000")
+
+    def load():
+        return current_users(spark, spark.read.parquet(f"{seed_dir}/*"), updates)
+
+    stream = stream_parquet(spark, f"{src}/*", LOGINS)
+    spark.createDataFrame([("2024-02-01 00:00:00", "1"), ("2024-02-01 00:00:00", "4")], LOGINS) \
+        .write.parquet(f"{src}/part-0000")
+    drain(run_login_upsert(spark, stream, load, updates, cp, None, compact_every=1))
+    # An invented user joins the table while the stream runs.
+    spark.createDataFrame([("4", "Di", None)], USERS).write.parquet(f"{seed_dir}/part-0001")
+    spark.createDataFrame([("2024-02-02 00:00:00", "4")], LOGINS).write.parquet(f"{src}/part-0001")
+    drain(run_login_upsert(spark, stream, load, updates, cp, None, compact_every=1))
+    got = {r.login_id: r.last_login for r in load().collect()}
+    assert got["4"] == dt.datetime(2024, 2, 2)  # the first-batch login of 4 matched nobody
+    assert got["1"] == dt.datetime(2024, 2, 1)
