@@ -302,8 +302,15 @@ def publish_unique_invoices(
     return write_files(unique_invoices(decode_invoices(envelope)), out, checkpoint, "parquet", trigger)
 
 
-def hourly_store_sales(invoices: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Invoices and sales per store per one-hour window of creation time."""
+# How far invoices may trail the newest one and still count in hourly sales;
+# point-of-sale uploads can lag by hours.
+SALES_DELAY = "6 hours"
+
+
+def hourly_store_sales(invoices: DataFrame, delay: str = SALES_DELAY) -> DataFrame:
+    """Invoices and sales per store per one-hour window of creation time.
+    On a stream, a window's state is kept until the watermark (newest
+    creation time less ``delay``) passes its end."""
     timed = invoices.withColumn("__event", F.timestamp_millis("CreatedTime"))
     if timed.isStreaming:
         timed = timed.withWatermark("__event", delay)
