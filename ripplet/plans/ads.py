@@ -57,16 +57,12 @@ def _streamed_join(
     return read_pairs(spark, f"{base}/out")
 
 
-def impression_click_join(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def impression_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression stream joined to click stream on id, no time bounds."""
     return _streamed_join(spark, data_dir, "impression_click_join")
 
 
-def impression_click_watermark_join(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def impression_click_watermark_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id join with a 30-minute watermark on each side: late rows are
     dropped, but with no time condition, state is never evicted."""
     return _streamed_join(
@@ -74,9 +70,7 @@ def impression_click_watermark_join(
     )
 
 
-def impression_click_interval_join(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def impression_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks 0 to 15 minutes after an impression with the same id; the
     range and 30-minute watermarks let state be evicted."""
     return _streamed_join(
@@ -85,9 +79,7 @@ def impression_click_interval_join(
     )
 
 
-def impression_click_left_join(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def impression_click_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interval join plus unclicked impressions, emitted with a null
     click once the watermark passes their range (append mode)."""
     return _streamed_join(

@@ -132,9 +132,7 @@ def flatten_invoice_topic(
     return write_files(lines, out, checkpoint, "json", trigger)
 
 
-def invoice_topic_flatten(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def invoice_topic_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice messages from the earliest offset, flattened to JSON files."""
     base = run_dir(spark, "invoice_topic_flatten")
     envelope = stream_table(spark, data_dir, "invoice_messages")
@@ -322,9 +320,7 @@ def hourly_store_sales(invoices: DataFrame, delay: str = SALES_DELAY) -> DataFra
     )
 
 
-def invoice_message_dedup(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def invoice_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice messages with re-delivered copies removed, one row per invoice
     number, written by a stream with bounded dedup state."""
     base = run_dir(spark, "invoice_message_dedup")
@@ -333,9 +329,7 @@ def invoice_message_dedup(
     return spark.read.schema(schemas.INVOICE).parquet(f"{base}/out")
 
 
-def store_hourly_sales(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two linked jobs: unique invoices from the message stream, then
     invoices and sales per store and hour, kept in update mode."""
     base = run_dir(spark, "store_hourly_sales")

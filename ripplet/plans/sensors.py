@@ -51,9 +51,7 @@ def read_sliding_max(spark: SparkSession, out: str, mode: str = "update") -> Dat
     return read_current(spark, out, ["SensorID", "start"])
 
 
-def sliding_sensor_max(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def sliding_sensor_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding sensor maxima from a stream of producer lines, update mode."""
     base = run_dir(spark, "sliding_sensor_max")
     lines = stream_table(spark, data_dir, "sensor_lines")
@@ -61,9 +59,7 @@ def sliding_sensor_max(
     return read_sliding_max(spark, f"{base}/out")
 
 
-def sliding_sensor_max_append(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def sliding_sensor_max_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding sensor maxima in append mode: windows the watermark closed."""
     base = run_dir(spark, "sliding_sensor_max_append")
     lines = stream_table(spark, data_dir, "sensor_lines")

@@ -88,9 +88,7 @@ def read_window_totals(spark: SparkSession, out: str, mode: str = "update") -> D
     return read_current(spark, out, ["start"])
 
 
-def tumbling_trade_totals(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def tumbling_trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream of trade messages from the earliest offset -> 15-minute buy and
     sell totals across brokers, 30-minute watermark, update mode."""
     base = run_dir(spark, "tumbling_trade_totals")
@@ -99,9 +97,7 @@ def tumbling_trade_totals(
     return read_window_totals(spark, f"{base}/out")
 
 
-def trade_totals_append_mode(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def trade_totals_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute totals in append mode: only windows the watermark closed."""
     base = run_dir(spark, "trade_totals_append_mode")
     envelope = stream_table(spark, data_dir, "trade_messages")
@@ -121,9 +117,7 @@ def trade_window_result_table(
     return spark.sql(f"SELECT * FROM {name}")
 
 
-def trade_running_net_position(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def trade_running_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running buy and sell totals and net position over the stored
     15-minute windows, in window order."""
     windows = tumbling_trade_totals(spark, data_dir)

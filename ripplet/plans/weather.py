@@ -78,9 +78,7 @@ def station_moving_average(
     return spark.sql(f"SELECT {', '.join(AVERAGE_COLUMNS)} FROM {name}")
 
 
-def station_first_n_average(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def station_first_n_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, means over its first 10 events (a frozen count window)."""
     name = "station_first_averages"
     station_table(spark, _station_job(spark, data_dir, "first", "station_first_n_average"), name)
@@ -100,9 +98,7 @@ def warming_up(spark: SparkSession, table: str = RESULT_TABLE) -> DataFrame:
     return spark.sql(WARMUP_QUERY.format(table=table))
 
 
-def warmup_stations(
-    spark: SparkSession, data_dir: str
-) -> DataFrame:
+def warmup_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations still warming up after the moving-average job drained."""
     name = "station_averages_warmup"
     station_table(spark, _station_job(spark, data_dir, "last", "warmup_stations"), name)
