@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from ripplet.operators import joins
 from ripplet.plans.ads import read_pairs, run_click_join
 from ripplet.plans.logins import current_users, run_login_upsert
@@ -170,3 +173,34 @@ def test_upsert_sees_users_added_to_the_seed_table(spark, scratch):
     got = {r.login_id: r.last_login for r in load().collect()}
     assert got["4"] == dt.datetime(2024, 2, 2)  # the first-batch login of 4 matched nobody
     assert got["1"] == dt.datetime(2024, 2, 1)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    logins=st.lists(
+        st.tuples(st.sampled_from(["1", "2", "3", "9", None]), st.integers(0, 5000), st.booleans()),
+        min_size=1, max_size=15,
+    ),
+    cuts=st.lists(st.integers(min_value=1, max_value=14), max_size=3),
+)
+def test_upsert_does_not_depend_on_batching(spark, logins, cuts):
+    from ripplet.session import run_dir
+
+    scratch = run_dir(spark, "upsert-batching")
+    base = dt.datetime(2024, 2, 1)
+    rows = [
+        ((base + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S") if ok else "not a time", i)
+        for i, m, ok in logins
+    ]
+    users = _users(spark)
+    updates = f"{scratch}/updates"
+    stream = stream_parquet(spark, f"{scratch}/in/*", LOGINS)
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    for k, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        spark.createDataFrame(rows[lo:hi], LOGINS).coalesce(1).write.parquet(f"{scratch}/in/part-{k:04d}")
+        drain(run_login_upsert(spark, stream, lambda: current_users(spark, users, updates), updates,
+                               f"{scratch}/cp", None, compact_every=2))
+    got = sorted(map(tuple, current_users(spark, users, updates).collect()))
+    want = sorted(map(tuple, joins.apply_latest(
+        users, joins.enrich(joins.parse_logins(spark.createDataFrame(rows, LOGINS)), users)).collect()))
+    assert got == want
