@@ -6,10 +6,14 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ripplet import schemas
+from ripplet.operators.shape import map_records
 from ripplet.operators.stations import count_window_average
 from ripplet.plans.weather import run_station_averages, station_table, warming_up
 from ripplet.sources.files import stream_parquet
+from ripplet.sources.rate import stream_ticks
 from ripplet.streaming.run import drain
 
 EVENTS = "stationId string, timestamp timestamp, location struct<lon:double,lat:double>, pressure double, temp double"
@@ -80,3 +84,27 @@ def test_result_does_not_depend_on_batching(spark, values, cuts, keep):
     for k in expected:
         assert streamed[k][:2] == expected[k][:2]
         assert abs(streamed[k][2] - expected[k][2]) < 1e-9 and abs(streamed[k][3] - expected[k][3]) < 1e-9
+
+
+def test_ticks_to_station_state_to_sql(spark, scratch):
+    ticks = stream_ticks(spark, rows_per_batch=25)
+    # Ticks mapped to weather records: station by tick value, readings = value.
+    events = map_records(
+        ticks,
+        {
+            "stationId": F.when(F.col("value") < 24, F.concat(F.lit("WS-"), (F.col("value") % 2).cast("string")))
+            .otherwise(F.lit("WS-late")),
+            "timestamp": F.col("timestamp"),
+            "location": F.struct(F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat")),
+            "pressure": F.col("value").cast("double"),
+            "temp": F.col("value").cast("double"),
+        },
+        schemas.WEATHER_EVENT,
+    )
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    drain(run_station_averages(events, out, cp, "last", None))
+    table = station_table(spark, out, "tick_station_averages")
+    got = _by_station(table)
+    # WS-0 holds 0, 2, ..., 22; its last ten are 4..22 with mean 13.
+    assert got["WS-0"][2] == 13.0 and got["WS-1"][2] == 14.0
+    assert [r.stationId for r in warming_up(spark, "tick_station_averages").collect()] == ["WS-late"]
