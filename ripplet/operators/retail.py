@@ -68,6 +68,8 @@ def customer_rewards(
     each line's ``TotalValue * rate`` truncated toward zero.
 
     The tier is matched as exact text.  A null card is a group of its own.
+    A line value that cannot be truncated to an integer (NaN, infinite or
+    out of range) adds nothing to the rewards instead of failing the job.
     Aggregation is partial per task before the shuffle, so a card with a huge
     share of lines costs one row per task on the wire.
     """
@@ -76,7 +78,7 @@ def customer_rewards(
         .groupBy("CustomerCardNo")
         .agg(
             F.sum("TotalValue").alias("TotalPurchase"),
-            F.sum((F.col("TotalValue") * F.lit(rate)).cast("bigint")).alias(
+            F.sum((F.col("TotalValue") * F.lit(rate)).try_cast("bigint")).alias(
                 "AggregatedRewards"
             ),
         )
