@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _MILLIS_PER_DAY = 86_400_000
+# Largest epoch-milliseconds value a timestamp can hold (microseconds in a long).
+_MAX_MILLIS = 9_223_372_036_854_775
 
 
 def parse_event_time(col: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column:
@@ -25,9 +27,17 @@ def parse_event_time(col: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column:
 
 
 def utc_date_from_millis(col: Column | str) -> Column:
-    """UTC calendar date of an epoch-milliseconds value (null stays null)."""
+    """UTC calendar date of an epoch-milliseconds value; null, or a value no
+    date can hold, gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_from_unix_date(F.floor(c / F.lit(_MILLIS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(c / F.lit(_MILLIS_PER_DAY)).try_cast("int"))
+
+
+def timestamp_from_millis(col: Column | str) -> Column:
+    """Timestamp of an epoch-milliseconds value; null, or a value no
+    timestamp can hold, gives null instead of an error."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) <= F.lit(_MAX_MILLIS), F.timestamp_millis(c))
 
 
 def epoch_zero() -> Column:

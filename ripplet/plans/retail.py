@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripplet import schemas
 from ripplet.functions.messages import from_messages, to_messages
+from ripplet.functions.time import timestamp_from_millis
 from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
@@ -281,7 +282,7 @@ def unique_invoices(invoices: DataFrame, within: str = REDELIVERY_WINDOW) -> Dat
     are left out.
     """
     timed = invoices.where(F.col("InvoiceNumber").isNotNull()).withColumn(
-        "__event", F.timestamp_millis("CreatedTime")
+        "__event", timestamp_from_millis("CreatedTime")
     )
     if invoices.isStreaming:
         unique = timed.withWatermark("__event", within).dropDuplicatesWithinWatermark(
@@ -309,7 +310,7 @@ def hourly_store_sales(invoices: DataFrame, delay: str = SALES_DELAY) -> DataFra
     """Invoices and sales per store per one-hour window of creation time.
     On a stream, a window's state is kept until the watermark (newest
     creation time less ``delay``) passes its end."""
-    timed = invoices.withColumn("__event", F.timestamp_millis("CreatedTime"))
+    timed = invoices.withColumn("__event", timestamp_from_millis("CreatedTime"))
     if timed.isStreaming:
         timed = timed.withWatermark("__event", delay)
     return (

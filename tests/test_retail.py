@@ -166,3 +166,15 @@ def test_any_truncation_decodes_to_all_nulls(spark, cuts):
     assert rows[0].InvoiceNumber == "5" and len(rows[0].InvoiceLineItems) == 2
     for r in rows[1:]:
         assert all(v is None for v in r)
+
+
+def test_time_conversions_never_fail(spark):
+    import datetime as dt
+
+    from ripplet.functions.time import timestamp_from_millis, utc_date_from_millis
+
+    df = spark.createDataFrame([(0,), (86_400_000 * 2 - 1,), (None,), (9_000_000_000_000_000_000,)], "ms bigint")
+    got = [tuple(r) for r in df.select(utc_date_from_millis("ms"), timestamp_from_millis("ms")).collect()]
+    assert got[0] == (dt.date(1970, 1, 1), dt.datetime(1970, 1, 1))
+    assert got[1][0] == dt.date(1970, 1, 2)
+    assert got[2] == (None, None) and got[3] == (None, None)
