@@ -121,6 +121,21 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> BatchWriter:
 SLOT_COLUMN = "slot"
 
 
+def _create_empty(df: DataFrame, path: str, mode: str) -> None:
+    """Write an empty version (batch -1) with the stream's schema, unless the
+    result already exists, so readers and SQL views work before the first
+    micro-batch lands."""
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], df.schema)
+    if mode == "complete":
+        empty.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")).write.mode("ignore").parquet(
+            f"{path}/{SLOT_COLUMN}=1"
+        )
+    else:
+        empty.write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
+        empty.write.mode("ignore").parquet(f"{path}/{COMPACTED}/{UPTO_COLUMN}=-1")
+
+
 def _slot_writer(path: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode(
@@ -157,6 +172,7 @@ def write_versions(
     take the slot with the higher batch id (the other slot stays whole while
     one is rewritten, and a replayed batch rewrites its own slot).
     """
+    _create_empty(df, path, mode)
     if mode == "complete":
         return write_batches(df, [_slot_writer(path)], checkpoint, mode, trigger, name)
     folder = batch_folder_writer(path)
@@ -239,9 +255,35 @@ def register_result_table(
 ) -> DataFrame:
     """Register the current rows under ``path`` as the temp view ``name``.
 
-    The view is evaluated when queried, so SQL over it sees the batches
-    written so far while the stream runs.
+    The view is SQL text over the folder, so every query of it lists the
+    folder again and sees the batches written so far while the stream runs.
+    It picks rows as :func:`read_current` does.  ``schema`` is accepted for
+    symmetry with :func:`read_current`; the view takes the stored schema.
     """
-    current = read_current(spark, path, keys, schema)
-    current.createOrReplaceTempView(name)
-    return spark.table(name)
+    stored = spark.read.parquet(path).columns
+    cols = [c for c in stored if c not in (BATCH_COLUMN, SLOT_COLUMN)]
+    q = lambda c: f"`{c}`"
+    source = f"parquet.`{path}`"
+    if SLOT_COLUMN in stored or not keys:
+        text = (
+            f"WITH v AS (SELECT * FROM {source}) "
+            f"SELECT {', '.join(map(q, cols))} FROM v "
+            f"WHERE {BATCH_COLUMN} = (SELECT max({BATCH_COLUMN}) FROM v)"
+        )
+    else:
+        values = [c for c in cols if c not in keys]
+        compacted = f"parquet.`{path}/{COMPACTED}`"
+        text = (
+            f"WITH c AS (SELECT * FROM {compacted}), "
+            f"m AS (SELECT coalesce(max({UPTO_COLUMN}), -1) AS u FROM c), "
+            f"v AS (SELECT {', '.join(map(q, cols))}, {BATCH_COLUMN} FROM {source} "
+            f"WHERE {BATCH_COLUMN} > (SELECT u FROM m) "
+            f"UNION ALL SELECT {', '.join(map(q, cols))}, {UPTO_COLUMN} AS {BATCH_COLUMN} FROM c "
+            f"WHERE {UPTO_COLUMN} = (SELECT u FROM m)) "
+            f"SELECT {', '.join(q(c) if c in keys else f'r.{q(c)}' for c in cols)} FROM ("
+            f"SELECT {', '.join(map(q, keys))}, "
+            f"max_by(struct({', '.join(map(q, values))}), {BATCH_COLUMN}) AS r "
+            f"FROM v GROUP BY {', '.join(map(q, keys))})"
+        )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {text}")
+    return spark.table(name).select(*cols)

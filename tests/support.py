@@ -104,7 +104,7 @@ def _sample_difference(got, want, limit):
         wk[_key(r)] = wk.get(_key(r), 0) + 1
     only_g = [k for k in gk if gk[k] > wk.get(k, 0)][:limit]
     only_w = [k for k in wk if wk[k] > gk.get(k, 0)][:limit]
-    return f"only in spark: {only_g}; only in reference: {only_w}"
+    return f"only in spark: {only_g}; only expected: {only_w}"
 
 
 def assert_same(df, con, sql: str) -> None:
