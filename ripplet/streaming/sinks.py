@@ -251,14 +251,13 @@ def read_current(
 
 
 def register_result_table(
-    spark: SparkSession, name: str, path: str, keys: Sequence[str] | None, schema=None
+    spark: SparkSession, name: str, path: str, keys: Sequence[str] | None
 ) -> DataFrame:
     """Register the current rows under ``path`` as the temp view ``name``.
 
     The view is SQL text over the folder, so every query of it lists the
     folder again and sees the batches written so far while the stream runs.
-    It picks rows as :func:`read_current` does.  ``schema`` is accepted for
-    symmetry with :func:`read_current`; the view takes the stored schema.
+    It picks rows as :func:`read_current` does, with the stored schema.
     """
     stored = spark.read.parquet(path).columns
     cols = [c for c in stored if c not in (BATCH_COLUMN, SLOT_COLUMN)]
