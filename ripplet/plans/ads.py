@@ -8,9 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet.operators import joins
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain, idle_batches
+from ripplet.streaming.run import drain, idle_batches, state_store
 from ripplet.streaming.sinks import write_files
 
+# State store for joins whose state never shrinks (no time bound): RocksDB
+# keeps it on local disk instead of the executor heap.
+UNBOUNDED_STATE = "rocksdb"
+
 PAIRS = "ImpressionId string, Campaigner string, ImpressionTime timestamp, ClickTime timestamp"
 
 
@@ -24,14 +28,18 @@ def run_click_join(
     delay: str | None = None,
     trigger: str | None = "1 minute",
     idle: bool = True,
+    state: str | None = None,
 ) -> StreamingQuery:
     """Join impression and click streams (see :func:`joins.correlate`) and
     append the pairs to Parquet files.  Production trigger: one minute.
-    ``idle=False`` runs no batch without input (see :func:`idle_batches`)."""
+    ``idle=False`` runs no batch without input (see :func:`idle_batches`);
+    ``state="rocksdb"`` keeps join state in RocksDB (see :func:`state_store`),
+    which the join without a time bound needs at scale."""
     pairs = joins.correlate(
         joins.impression_events(impressions), joins.click_events(clicks), within, how, delay
     )
-    with idle_batches(impressions.sparkSession, idle):
+    spark = impressions.sparkSession
+    with idle_batches(spark, idle), state_store(spark, state):
         return write_files(pairs, out, checkpoint, "parquet", trigger, "append")
 
 
@@ -58,15 +66,17 @@ def _streamed_join(
 
 
 def impression_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impression stream joined to click stream on id, no time bounds."""
-    return _streamed_join(spark, data_dir, "impression_click_join")
+    """Impression stream joined to click stream on id, no time bounds; both
+    sides stay in state for good, so the state lives in RocksDB."""
+    return _streamed_join(spark, data_dir, "impression_click_join", state=UNBOUNDED_STATE)
 
 
 def impression_click_watermark_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id join with a 30-minute watermark on each side: late rows are
     dropped, but with no time condition, state is never evicted."""
     return _streamed_join(
-        spark, data_dir, "impression_click_watermark_join", delay=joins.LATE_DELAY
+        spark, data_dir, "impression_click_watermark_join", delay=joins.LATE_DELAY,
+        state=UNBOUNDED_STATE,
     )
 
 

@@ -119,3 +119,35 @@ def fan_out(
     if timeout is None:
         return queries
     return await_all(queries, timeout)
+
+
+# State store setting and the provider that keeps state off the JVM heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
+
+@contextlib.contextmanager
+def state_store(spark: SparkSession, provider: str | None):
+    """Start queries inside this block with the given state store provider
+    (``"rocksdb"`` or a provider class; ``None`` keeps the session's).
+
+    Large or unbounded state (a stream-stream join without a time bound,
+    running counts over many keys) belongs in RocksDB, which keeps it on
+    local disk and off the heap.  A query keeps the provider it first started
+    with, so choose it before the first start of a checkpoint.
+    """
+    if provider is None:
+        yield
+        return
+    cls = ROCKSDB_STATE if provider == "rocksdb" else provider
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, cls)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)

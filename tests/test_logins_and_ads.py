@@ -204,3 +204,24 @@ def test_upsert_does_not_depend_on_batching(spark, logins, cuts):
     want = sorted(map(tuple, joins.apply_latest(
         users, joins.enrich(joins.parse_logins(spark.createDataFrame(rows, LOGINS)), users)).collect()))
     assert got == want
+
+
+def test_join_with_rocksdb_state_gives_the_same_pairs(spark, scratch):
+    imps, clicks = _ads(spark)
+    imps.write.parquet(f"{scratch}/imps/part-0000")
+    clicks.write.parquet(f"{scratch}/clicks/part-0000")
+    outs = {}
+    for state in (None, "rocksdb"):
+        out = f"{scratch}/out-{state}"
+        drain(
+            run_click_join(
+                stream_parquet(spark, f"{scratch}/imps/*", IMPS),
+                stream_parquet(spark, f"{scratch}/clicks/*", CLICKS),
+                out, f"{scratch}/cp-{state}", trigger=None, state=state,
+            )
+        )
+        outs[state] = sorted(map(tuple, read_pairs(spark, out).collect()), key=str)
+    assert outs[None] == outs["rocksdb"] and len(outs[None]) == 7
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
