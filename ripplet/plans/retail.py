@@ -12,7 +12,7 @@ from ripplet.functions.time import timestamp_from_millis
 from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
-from ripplet.streaming.run import DEFAULT_TIMEOUT_SECONDS, drain, fan_out
+from ripplet.streaming.run import DEFAULT_TIMEOUT_SECONDS, drain, fan_out, state_store
 from ripplet.streaming.sinks import read_current, write_files, write_versions
 from ripplet.streaming.topics import Topic
 
@@ -224,13 +224,16 @@ def keep_rewards(
     checkpoint: str,
     fmt: str = "json",
     trigger: str | None = "30 seconds",
+    state: str | None = None,
 ) -> StreamingQuery:
     """Job two of the rewards chain: read flat lines with the writer's schema,
-    keep PRIME rewards per card as state, and republish the whole result in
-    complete mode keyed by card."""
+    keep PRIME rewards per card as state (in RocksDB with
+    ``state="rocksdb"``), and republish the whole result in complete mode
+    keyed by card."""
     lines = from_messages(source.subscribe(spark), schemas.FLAT_LINE_WITH_CARD, fmt=fmt)
     rewards = retail.customer_rewards(lines)
-    return sink.publish(to_messages(rewards, "CustomerCardNo"), checkpoint, "complete", trigger)
+    with state_store(spark, state):
+        return sink.publish(to_messages(rewards, "CustomerCardNo"), checkpoint, "complete", trigger)
 
 
 def read_rewards(spark: SparkSession, topic: Topic) -> DataFrame:

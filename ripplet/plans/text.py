@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripplet.operators.aggregates import word_count
 from ripplet.sources.files import stream_lines
+from ripplet.streaming.run import state_store
 from ripplet.streaming.sinks import read_current, write_versions
 
 WORD_COUNTS = "word string, count bigint"
@@ -19,11 +20,14 @@ def run_word_count(
     checkpoint: str,
     trigger: str | None = "1 minute",
     max_files: int | None = None,
+    state: str | None = None,
 ) -> StreamingQuery:
     """Running word counts over text files arriving in ``source``, the whole
-    result re-emitted after every batch (complete mode) and stored per batch."""
+    result re-emitted after every batch (complete mode) and stored in two
+    alternating slots.  ``state="rocksdb"`` keeps the counts in RocksDB."""
     counts = word_count(stream_lines(spark, source, max_files))
-    return write_versions(counts, out, checkpoint, "complete", trigger)
+    with state_store(spark, state):
+        return write_versions(counts, out, checkpoint, "complete", trigger)
 
 
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ripplet.operators import stations
 from ripplet.operators.shape import map_records
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain
+from ripplet.streaming.run import drain, state_store
 from ripplet.streaming.sinks import register_result_table, write_versions
 
 # Name of the SQL table of current station averages.
@@ -47,12 +47,15 @@ def run_station_averages(
     checkpoint: str,
     keep: str = "last",
     trigger: str | None = "1 minute",
+    state: str | None = None,
 ) -> StreamingQuery:
     """Fold a weather event stream into per-station state and store each
     batch's changed stations.  ``keep='last'`` gives the moving average over
-    the latest 10 events, ``'first'`` the frozen average over the first 10."""
+    the latest 10 events, ``'first'`` the frozen average over the first 10.
+    ``state="rocksdb"`` keeps the per-station state in RocksDB."""
     averages = stations.count_window_state(events, keep=keep)
-    return write_versions(averages, out, checkpoint, "update", trigger, keys=["stationId"])
+    with state_store(events.sparkSession, state):
+        return write_versions(averages, out, checkpoint, "update", trigger, keys=["stationId"])
 
 
 def station_table(spark: SparkSession, out: str, name: str = RESULT_TABLE) -> DataFrame:

@@ -108,3 +108,12 @@ def test_ticks_to_station_state_to_sql(spark, scratch):
     # WS-0 holds 0, 2, ..., 22; its last ten are 4..22 with mean 13.
     assert got["WS-0"][2] == 13.0 and got["WS-1"][2] == 14.0
     assert [r.stationId for r in warming_up(spark, "tick_station_averages").collect()] == ["WS-late"]
+
+
+def test_station_state_in_rocksdb(spark, scratch):
+    events = _events(spark, "S", range(1, 13))
+    events.write.parquet(f"{scratch}/in/part-0000")
+    out = f"{scratch}/out"
+    drain(run_station_averages(stream_parquet(spark, f"{scratch}/in/*", EVENTS), out, f"{scratch}/cp",
+                               "last", None, state="rocksdb"))
+    assert _by_station(station_table(spark, out, "rocksdb_stations"))["S"][2] == 7.5
