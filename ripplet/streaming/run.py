@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 # Upper bound on how long a bounded run may take before it is stopped.
 DEFAULT_TIMEOUT_SECONDS = 3600
@@ -64,8 +64,9 @@ def await_all(
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent
-    progress reports."""
+    """Rows the query's stateful operators dropped as late, over the
+    progress reports the query still holds (the last 100 by default); use
+    :class:`LateRowCounter` for an exact count over any number of batches."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.stateOperators:
@@ -73,6 +74,44 @@ def dropped_late_rows(query: StreamingQuery) -> int:
     return total
 
 
+class LateRowCounter(StreamingQueryListener):
+    """Adds up, per query id, the rows dropped behind the watermark in every
+    micro-batch, however many batches a query runs.  Register it with
+    ``spark.streams.addListener`` before starting the queries."""
+
+    def __init__(self) -> None:
+        self.dropped: dict[str, int] = {}
+        self.finished: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        late = sum(op.numRowsDroppedByWatermark or 0 for op in progress.stateOperators)
+        key = str(progress.id)
+        self.dropped[key] = self.dropped.get(key, 0) + late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.finished.add(str(event.id))
+
+    def count(self, query: StreamingQuery, timeout: float = 30.0) -> int:
+        """Rows dropped by ``query``; for a stopped query, waits until its
+        termination event (which follows all of its progress events) has
+        arrived."""
+        deadline = time.monotonic() + timeout
+        while (
+            not query.isActive
+            and str(query.id) not in self.finished
+            and time.monotonic() < deadline
+        ):
+            time.sleep(0.05)
+        return self.dropped.get(str(query.id), 0)
+
+
 # Session setting that lets a query run a batch without new input, only to
 # advance its watermark and evict state.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"

@@ -123,6 +123,35 @@ def test_late_trade_dropped_behind_watermark(spark, scratch):
     assert got[_t(10, 15)] == (0.0, 400.0)  # the 10:16 trade is kept
 
 
+def test_drop_count_covers_every_batch(spark, scratch):
+    from ripplet.streaming.run import LateRowCounter, dropped_late_rows
+
+    batches = [
+        SAMPLE[:2],
+        [_trade("2019-02-05 10:48:00", "SELL", 600)],
+        [_trade("2019-02-05 10:47:00", "BUY", 1)],
+        [_trade("2019-02-05 10:14:00", "BUY", 200)],
+        [_trade("2019-02-05 10:50:00", "BUY", 1)],
+        [_trade("2019-02-05 10:51:00", "BUY", 1)],
+    ]
+    offset = 0
+    for i, batch in enumerate(batches):
+        _stage(spark, f"{scratch}/in", i, batch, offset)
+        offset += len(batch)
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(key, "1")
+    counter = LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        source = stream_parquet(spark, f"{scratch}/in/*", ENVELOPE, max_files=1)
+        query = drain(run_window_totals(source, f"{scratch}/out", f"{scratch}/cp", "update", None))
+        assert counter.count(query) == 1
+        assert dropped_late_rows(query) == 0  # only the last report is kept
+    finally:
+        spark.streams.removeListener(counter)
+        spark.conf.unset(key)
+
+
 def test_restart_keeps_window_state(spark, scratch):
     first = [_trade("2019-02-05 10:05:00", "BUY", 5)]
     second = [_trade("2019-02-05 10:10:00", "BUY", 7), _trade("2019-02-05 10:20:00", "SELL", 1)]
