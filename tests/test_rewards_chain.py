@@ -1,5 +1,5 @@
-"""The two-job rewards chain: each job restarts alone without loss or
-duplicates, and rewards are grouped by card."""
+"""Chained invoice jobs: the rewards chain restarts job by job without loss
+or duplicates, and unique invoices feed hourly sales across batches."""
 
 from __future__ import annotations
 
@@ -7,9 +7,17 @@ import json
 
 from pyspark.sql import functions as F
 
-from ripplet.plans.retail import keep_rewards, publish_flat_lines, read_rewards
+from ripplet import schemas
+from ripplet.plans.retail import (
+    hourly_store_sales,
+    keep_rewards,
+    publish_flat_lines,
+    publish_unique_invoices,
+    read_rewards,
+)
 from ripplet.sources.files import stream_parquet
 from ripplet.streaming.run import drain
+from ripplet.streaming.sinks import read_current, write_versions
 from ripplet.streaming.topics import Topic
 
 ENVELOPE = "key binary, value binary"
@@ -57,3 +65,24 @@ def test_each_job_restarts_alone(spark, scratch):
     got = {r.CustomerCardNo: (r.TotalPurchase, r.AggregatedRewards) for r in read_rewards(spark, out).collect()}
     assert got == {"A": (24.9, 4), "B": (1.0, 0), None: (20.0, 4)}
     assert hop.messages(spark).count() == 6  # one message per line, none repeated
+
+
+def test_redelivered_copy_in_a_later_batch_is_dropped(spark, scratch):
+    def invoice(num, ms, total):
+        # Invented invoice message.
+        return json.dumps({"InvoiceNumber": num, "CreatedTime": ms, "StoreID": "S1", "TotalAmount": total})
+
+    hour = 3_600_000
+    source = stream_parquet(spark, f"{scratch}/in/*", ENVELOPE)
+    _stage(spark, f"{scratch}/in", 0, [invoice("1", 10 * hour, 5.0), invoice("2", 10 * hour + 5, 7.0)])
+    drain(publish_unique_invoices(source, f"{scratch}/unique", f"{scratch}/cp", trigger=None))
+    _stage(spark, f"{scratch}/in", 1, [invoice("1", 10 * hour, 5.0), "{broken", invoice("3", 11 * hour, 1.0)])
+    drain(publish_unique_invoices(source, f"{scratch}/unique", f"{scratch}/cp", trigger=None))
+    unique = spark.read.schema(schemas.INVOICE).parquet(f"{scratch}/unique")
+    assert sorted(r.InvoiceNumber for r in unique.collect()) == ["1", "2", "3"]
+
+    stream = spark.readStream.schema(schemas.INVOICE).parquet(f"{scratch}/unique")
+    drain(write_versions(hourly_store_sales(stream), f"{scratch}/sales", f"{scratch}/cp-sales", "update", None,
+                         keys=["StoreID", "start"]))
+    got = sorted((r.invoices, r.sales) for r in read_current(spark, f"{scratch}/sales", ["StoreID", "start"]).collect())
+    assert got == [(1, 1.0), (2, 12.0)]
