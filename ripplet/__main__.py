@@ -2,7 +2,8 @@
 its result.
 
     python -m ripplet list
-    python -m ripplet run tumbling_trade_totals --data /data/tables --out /data/out/windows
+    python -m ripplet run tumbling_trade_totals --data /data/tables --out /data/out/windows \
+        --conf spark.sql.shuffle.partitions=400
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder of <table>.parquet files")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    run.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE",
+        help="Spark setting for the session (repeatable)",
+    )
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -32,7 +37,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"ripplet-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ripplet-{args.job}")
+    for item in args.conf:
+        key, _, value = item.partition("=")
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     try:
         result = JOBS[args.job](spark, args.data)
         result.write.mode("errorifexists").format(args.format).save(args.out)

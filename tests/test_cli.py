@@ -27,6 +27,9 @@ def test_list():
 
 def test_run_writes_result(spark, data_root):
     target = Path(tempfile.mkdtemp(prefix="ripplet-cli-")) / "rewards"
-    out = _run("run", "customer_rewards", "--data", str(data_root / "sf0.001"), "--out", str(target))
+    out = _run(
+        "run", "customer_rewards", "--data", str(data_root / "sf0.001"), "--out", str(target),
+        "--conf", "spark.ui.enabled=false", "--conf", "spark.sql.shuffle.partitions=4",
+    )
     assert out.returncode == 0, out.stderr[-2000:]
     assert spark.read.parquet(str(target)).columns == ["CustomerCardNo", "TotalPurchase", "AggregatedRewards"]
