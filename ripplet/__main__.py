@@ -14,6 +14,13 @@ import sys
 from ripplet.plans.catalog import JOBS
 
 
+def _summary(job) -> str:
+    """First sentence of a job's docstring, on one line."""
+    paragraph = " ".join((job.__doc__ or "").strip().split("\n\n")[0].split())
+    sentence = paragraph.split(". ")[0].rstrip(".")
+    return sentence.replace("``", "")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ripplet")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -31,8 +38,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
-            summary = (job.__doc__ or "").strip().split("\n")[0]
-            print(f"{name:34s} {summary}")
+            print(f"{name:34s} {_summary(job)}")
         return 0
 
     from pyspark.sql import SparkSession
