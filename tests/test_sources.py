@@ -105,3 +105,24 @@ def test_table_stream_reads_folder_and_single_file_layouts(spark, scratch, data_
     got = sorted(map(tuple, tumbling_trade_totals(spark, folder).collect()))
     want = sorted(map(tuple, tumbling_trade_totals(spark, single).collect()))
     assert got == want and len(got) > 0
+
+
+def test_dimension_and_inferred_json_stream(spark, scratch, data_root):
+    from ripplet.sources.files import read_dimension, stream_json
+
+    users = read_dimension(spark, "parquet", path=str(data_root / "sf0.001" / "users.parquet"))
+    assert users.columns == ["login_id", "user_name", "last_login"]
+
+    spark.createDataFrame([(1, "a"), (2, "b")], "n bigint, s string").write.json(f"{scratch}/json/part-0000")
+    stream = stream_json(spark, f"{scratch}/json/*", None)
+    # Inference sorts fields by name and reads integers as bigint.
+    assert [(f.name, f.dataType.simpleString()) for f in stream.schema.fields] == [("n", "bigint"), ("s", "string")]
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    drain(q)
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
