@@ -36,9 +36,7 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        if hasattr(v, "asDict"):
-            return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)):  # lists, tuples and Spark rows
         return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
