@@ -64,9 +64,9 @@ def _probe(key: Column, blocks: int) -> tuple[Column, Column]:
 class BloomFilter:
     """A blocked Bloom filter over 64-bit hashes, built and tested by SQL functions.
 
-    Each hash sets four bits of one 64-bit block, so a test reads one number.  The
-    count of blocks follows the number of keys up to ``max_blocks`` (8 bytes each):
-    beyond that the filter passes more false hits, and never loses a true one.
+    Each hash sets four bits of one 64-bit block, so a test reads one number.  There
+    are four blocks to a key, which passes a few false hits in a million, up to
+    ``max_blocks`` (8 bytes each): beyond that more pass, and never is a true one lost.
 
     The blocks reach the executors as the value of a scalar subquery.  Lambda
     functions cannot hold one: for them, ``inline`` puts the blocks into the
@@ -76,7 +76,7 @@ class BloomFilter:
     def __init__(self, hashes: DataFrame, inline: bool = False, max_blocks: int = 1 << 20):
         (key,) = hashes.columns
         keys = hashes.where(F.col(key).isNotNull())
-        self.blocks = max(1, min(max_blocks >> 4 if inline else max_blocks, keys.count() // 4 + 1))
+        self.blocks = max(1, min(max_blocks >> 2 if inline else max_blocks, keys.count() * 4))
         block, mask = _probe(F.col(key), self.blocks)
         filled = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
         every = keys.sparkSession.range(self.blocks).select(F.col("id").cast("int").alias("block"))
