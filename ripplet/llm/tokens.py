@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,19 @@ from tokenizers import Tokenizer
 from ripplet.session import run_dir
 
 END_ID = 0
-#: White space as the tokenizer sees it, and then text up to the next: no token
-#: reaches over such a piece, so a piece always has the same ids.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-PIECES_AT_ONCE = 1 << 17
-CACHED_PIECES = 1 << 19
+#: White space as the tokenizer sees it; letters that are letters to every library; and
+#: ASCII digits and punctuation but the apostrophe, which may begin an ending like 's.
+SPACE = r"[^\S\x1c-\x1f]"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+MARKS = r"!-&(-@\[-`{-~"
+#: Text is cut before white space and between letters and marks.  No token reaches over
+#: such a cut, so a piece always has the same ids.
+PIECE = re.compile(
+    rf"{SPACE}*+(?:[{LETTERS}]++(?=[{MARKS}'\s]|\Z)|[{MARKS}]++(?=[{LETTERS}\s]|\Z)|[\S\x1c-\x1f]+)|{SPACE}+"
+)
+CUT = re.compile(rf"(?<=[\S\x1c-\x1f]){SPACE}")
+CHARS_AT_ONCE = 1 << 20
+CACHED_PIECES = 600_000
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -44,22 +52,34 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        found = (m.group() for m in PIECE.finditer(text))
-        out = []
-        while pieces := list(islice(found, PIECES_AT_ONCE)):
-            new = list(set(pieces).difference(self.known))
-            if len(self.known) + len(new) > CACHED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            if new:
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((p, np.array(e.ids, dtype="<i4").tobytes()) for p, e in zip(new, encoded))
-            out.append(b"".join(map(self.known.__getitem__, pieces)))
-        return b"".join(out)
+        if len(text) <= CHARS_AT_ONCE:
+            return self._part(text)
+        parts, start = [], 0
+        while start < len(text):
+            cut = CUT.search(text, start + CHARS_AT_ONCE)
+            end = cut.start() if cut else len(text)
+            parts.append(self._part(text[start:end]))
+            start = end
+        return b"".join(parts)
+
+    def _part(self, text: str) -> bytes:
+        pieces = PIECE.findall(text)
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            places = [i for i, known in enumerate(ids) if known is None]
+            new = list({pieces[i] for i in places})
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            found = {piece: array("i", e.ids).tobytes() for piece, e in zip(new, encoded)}
+            for i in places:
+                ids[i] = found[pieces[i]]
+            if len(self.known) < CACHED_PIECES:  # common pieces come early
+                self.known.update(found)
+        return b"".join(ids)
 
 
 def _encode(tokenizer: str, end_id: int, batch_bytes: int = 16 << 20):
@@ -101,8 +121,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, order: list[Column]
     """Encode every text and write its ids to Parquet files at ``path``, in ``order``.
 
     ``tokenizer`` is the path of a tokenizer file, readable on every executor.  No
-    special tokens are added but ``end_id`` after each document; a null or empty
-    text has that one id.  Repeated rows and null ids are written as they come.
+    special tokens are added but ``end_id`` after each document, and the name of one in
+    a text is ordinary text.  A null or empty text has that one id.  Repeated rows and null ids are written as they come.
     """
     keys = [c.alias(f"order_{i}") for i, c in enumerate(order)]
     names = [f"order_{i}" for i in range(len(order))]
@@ -116,10 +136,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens`` and ``ids``.  Columns that are not used are not read, and a filter
     on ``doc_id`` skips row groups and pages."""
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    # One row for each partition that was written.
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("before"))
-    return files.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
