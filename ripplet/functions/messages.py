@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Hidden field that receives the text of a document the parser rejects.
-_CORRUPT = "__corrupt_record"
-
-
 def _struct(schema: str | T.StructType) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -36,27 +32,23 @@ def decode_json(
     Field names match case-sensitively, undeclared fields are ignored, a
     missing field is null, and a value of the wrong type is null.  A null,
     empty, truncated or otherwise malformed document gives null in every
-    decoded column (the parser alone would keep the fields it read before
-    the break).  Each document is parsed once; only documents the parser
-    flags are checked a second time for being valid JSON.
+    decoded column, and so does text that holds more than one document.  Each
+    document is parsed once, as the only element of an array: the parser
+    rejects an array as a whole, where it would keep the fields that it read
+    before a break in a single record.
     """
     st = _struct(schema)
-    flagged = T.StructType([*st.fields, T.StructField(_CORRUPT, T.StringType())])
     text = F.col(col).cast("string")
     kept = [F.col(k) if isinstance(k, str) else k for k in keep]
     parsed = df.select(
         *kept,
-        text.alias("__text"),
         F.from_json(
-            text, flagged, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+            F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(st), {"allowSingleQuotes": "false"}
         ).alias("__parsed"),
     )
-    broken = F.col("__parsed")[_CORRUPT].isNotNull() & F.try_parse_json("__text").isNull()
-    names = [c for c in parsed.columns if c not in ("__text", "__parsed")]
-    return parsed.select(
-        *names,
-        *[F.when(~broken, F.col("__parsed")[f.name]).alias(f.name) for f in st.fields],
-    )
+    one = F.when(F.size("__parsed") == 1, F.get("__parsed", F.lit(0)))
+    names = [c for c in parsed.columns if c != "__parsed"]
+    return parsed.select(*names, *[one[f.name].alias(f.name) for f in st.fields])
 
 
 def encode_json(*cols: Column | str) -> Column:

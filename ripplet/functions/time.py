@@ -37,7 +37,7 @@ def timestamp_from_millis(col: Column | str) -> Column:
     """Timestamp of an epoch-milliseconds value; null, or a value no
     timestamp can hold, gives null instead of an error."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.abs(c) <= F.lit(_MAX_MILLIS), F.timestamp_millis(c))
+    return F.when(c.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(c))
 
 
 def epoch_zero() -> Column:

@@ -54,3 +54,14 @@ def test_short_loyalty_messages(spark, folder):
     _, want = duck_rows(duck(folder), load("loyalty_points"))
     got = spark_rows(out.select("key", "CustomerCardNo", "TotalAmount", "EarnedLoyaltyPoints"))
     assert diff_rows(got, want) is None
+
+
+def test_malformed_messages_are_null_as_a_whole(spark):
+    good = '{"InvoiceNumber": "1", "CreatedTime": 5}'
+    broken = [good + " x", good + "}", good + good, f"{good}, {good}", good[:-1], good.replace('"', "'"), "", "7", None]
+    values = [good, f" {good} ", good.replace("5", '"five"'), *broken]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = from_messages(rows, "InvoiceNumber string, CreatedTime bigint", keep=["i"]).collect()
+    assert {r.i: (r.InvoiceNumber, r.CreatedTime) for r in got} == {
+        0: ("1", 5), 1: ("1", 5), 2: ("1", None), **{i: (None, None) for i in range(3, len(values))}
+    }
