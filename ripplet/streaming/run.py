@@ -9,9 +9,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-# Upper bound on how long a bounded run may take before it is stopped.
-DEFAULT_TIMEOUT_SECONDS = 3600
-
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``trigger=None`` processes what is available now and stops (bounded
@@ -22,14 +19,14 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def drain(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> StreamingQuery:
+def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Wait until a bounded query has processed all its input and stopped.
 
-    Raises the query's error if it failed, and stops it if the time limit
-    passes first.
+    Raises the query's error if it failed.  With ``timeout`` (seconds), stops it
+    and raises if it takes longer.
     """
     finished = query.awaitTermination(timeout)
-    if not finished:
+    if timeout is not None and not finished:
         query.stop()
         raise TimeoutError(f"query {query.name or query.id} did not finish in {timeout}s")
     err = query.exception()
@@ -39,11 +36,12 @@ def drain(query: StreamingQuery, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> St
 
 
 def await_all(
-    queries: Iterable[StreamingQuery], timeout: float = DEFAULT_TIMEOUT_SECONDS
+    queries: Iterable[StreamingQuery], timeout: float | None = None
 ) -> list[StreamingQuery]:
-    """Wait for every query; if one fails, stop the others and raise."""
+    """Wait for every query; if one fails, or ``timeout`` seconds pass, stop the
+    others and raise."""
     pending = list(queries)
-    deadline = time.monotonic() + timeout
+    deadline = float("inf") if timeout is None else time.monotonic() + timeout
     while True:
         failed = [q for q in pending if not q.isActive and q.exception() is not None]
         if failed:
@@ -145,19 +143,25 @@ def idle_batches(spark: SparkSession, enabled: bool = True):
 def fan_out(
     df: DataFrame,
     branches: Mapping[str, Callable[[DataFrame, str], StreamingQuery]],
-    timeout: float | None = DEFAULT_TIMEOUT_SECONDS,
+    wait: bool = True,
+    timeout: float | None = None,
 ) -> list[StreamingQuery]:
     """Start one query per branch over the same stream and supervise them.
 
     Each branch gets the stream and its query name, and starts its own sink
-    with its own checkpoint.  With ``timeout``, waits for all of them (for
-    bounded runs) and stops the rest if one fails; with ``None``, returns the
-    running queries.
+    with its own checkpoint.  If one cannot start, those already running are
+    stopped.  Then waits for all of them (for bounded runs) and stops the rest
+    if one fails; without ``wait``, returns the running queries.
     """
-    queries = [start(df, name) for name, start in branches.items()]
-    if timeout is None:
-        return queries
-    return await_all(queries, timeout)
+    queries = []
+    try:
+        for name, start in branches.items():
+            queries.append(start(df, name))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+    return await_all(queries, timeout) if wait else queries
 
 
 # State store setting and the provider that keeps state off the JVM heap.
