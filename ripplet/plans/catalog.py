@@ -36,7 +36,6 @@ JOBS: dict[str, Job] = {
     "trade_window_result_table": trading.trade_window_result_table,
     "trade_running_net_position": trading.trade_running_net_position,
     "broker_running_net_position": trading.broker_running_net_position,
-    "trade_late_row_drop": trading.trade_late_row_drop,
     "sensor_line_messages": sensors.sensor_line_messages,
     "sensor_reading_decode": sensors.sensor_reading_decode,
     "sliding_sensor_max": sensors.sliding_sensor_max,

@@ -12,7 +12,7 @@ from ripplet.functions.time import timestamp_from_millis
 from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
-from ripplet.streaming.run import DEFAULT_TIMEOUT_SECONDS, drain, fan_out, state_store
+from ripplet.streaming.run import drain, fan_out, state_store
 from ripplet.streaming.sinks import read_current, write_files, write_versions
 from ripplet.streaming.topics import Topic
 
@@ -195,7 +195,6 @@ def invoice_fanout(
                 "json", None, name=name,
             ),
         },
-        timeout=DEFAULT_TIMEOUT_SECONDS,
     )
     return read_notifications(spark, topic).select(*NOTIFICATION_FIELDS)
 
@@ -224,11 +223,11 @@ def keep_rewards(
     checkpoint: str,
     fmt: str = "json",
     trigger: str | None = "30 seconds",
-    state: str | None = None,
+    state: str | None = "rocksdb",
 ) -> StreamingQuery:
     """Job two of the rewards chain: read flat lines with the writer's schema,
-    keep PRIME rewards per card as state (in RocksDB with
-    ``state="rocksdb"``), and republish the whole result in complete mode
+    keep PRIME rewards per card as state (in RocksDB by default, as it grows
+    with the cards), and republish the whole result in complete mode
     keyed by card."""
     lines = from_messages(source.subscribe(spark), schemas.FLAT_LINE_WITH_CARD, fmt=fmt)
     rewards = retail.customer_rewards(lines)
@@ -259,17 +258,18 @@ def rewards_chained_jobs(
     return read_rewards(spark, out)
 
 
-def prime_customer_rewards(
-    spark: SparkSession, data_dir: str, fmt: str = "json"
-) -> DataFrame:
-    """PRIME rewards per card, kept by a stateful stream over published flat
-    invoice lines and republished as JSON keyed by card."""
-    return rewards_chained_jobs(spark, data_dir, fmt)
+def prime_customer_rewards(spark: SparkSession, lines: Topic) -> DataFrame:
+    """PRIME rewards per card, kept by a stateful stream over the flat invoice lines
+    in ``lines`` and republished as JSON keyed by card."""
+    base = run_dir(spark, "prime_customer_rewards")
+    out = Topic("customer-rewards", folder=f"{base}/rewards")
+    drain(keep_rewards(spark, lines, out, f"{base}/checkpoint", trigger=None))
+    return read_rewards(spark, out)
 
 
 # --- re-delivered copies and hourly sales ----------------------------------------
 
-# How long after an invoice's creation a re-delivered copy may still arrive.
+# How long after an invoice message a re-delivered copy may still arrive.
 REDELIVERY_WINDOW = "7 days"
 HOURLY_SALES = (
     "StoreID string, start timestamp, end timestamp, invoices bigint, sales double"
@@ -279,21 +279,20 @@ HOURLY_SALES = (
 def unique_invoices(invoices: DataFrame, within: str = REDELIVERY_WINDOW) -> DataFrame:
     """Drop re-delivered copies of an invoice number.
 
-    On a stream, copies arriving within ``within`` of event time are dropped,
-    and each invoice number's state is released once the watermark passes
-    it, so state stays bounded.  Undecodable messages (no invoice number)
-    are left out.
+    ``timestamp`` is when the message was appended to its topic.  On a stream,
+    copies appended within ``within`` of the first are dropped, however old the
+    invoice itself is, and each invoice number's state is released once the
+    watermark passes it, so state stays bounded.  Undecodable messages (no
+    invoice number) are left out.
     """
-    timed = invoices.where(F.col("InvoiceNumber").isNotNull()).withColumn(
-        "__event", timestamp_from_millis("CreatedTime")
-    )
+    numbered = invoices.where(F.col("InvoiceNumber").isNotNull())
     if invoices.isStreaming:
-        unique = timed.withWatermark("__event", within).dropDuplicatesWithinWatermark(
+        unique = numbered.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(
             ["InvoiceNumber"]
         )
     else:
-        unique = timed.dropDuplicates(["InvoiceNumber"])
-    return unique.drop("__event")
+        unique = numbered.dropDuplicates(["InvoiceNumber"])
+    return unique.drop("timestamp")
 
 
 def publish_unique_invoices(
@@ -301,12 +300,12 @@ def publish_unique_invoices(
 ) -> StreamingQuery:
     """Decode invoice messages and append each invoice number once, as
     Parquet files, for downstream jobs."""
-    return write_files(unique_invoices(decode_invoices(envelope)), out, checkpoint, "parquet", trigger)
+    return write_files(unique_invoices(decode_invoices(envelope, keep=["timestamp"])), out, checkpoint, "parquet", trigger)
 
 
 # How far invoices may trail the newest one and still count in hourly sales;
-# point-of-sale uploads can lag by hours.
-SALES_DELAY = "6 hours"
+# point-of-sale uploads can lag by days.
+SALES_DELAY = "7 days"
 
 
 def hourly_store_sales(invoices: DataFrame, delay: str = SALES_DELAY) -> DataFrame:

@@ -20,11 +20,12 @@ def run_word_count(
     checkpoint: str,
     trigger: str | None = "1 minute",
     max_files: int | None = None,
-    state: str | None = None,
+    state: str | None = "rocksdb",
 ) -> StreamingQuery:
     """Running word counts over text files arriving in ``source``, the whole
     result re-emitted after every batch (complete mode) and stored in two
-    alternating slots.  ``state="rocksdb"`` keeps the counts in RocksDB."""
+    alternating slots.  The counts grow with the words, so they
+    are kept in RocksDB by default."""
     counts = word_count(stream_lines(spark, source, max_files))
     with state_store(spark, state):
         return write_versions(counts, out, checkpoint, "complete", trigger)

@@ -151,11 +151,3 @@ def broker_running_net_position(spark: SparkSession, data_dir: str) -> DataFrame
         partition_by=["BrokerCode"],
     )
     return run.withColumn("NetValue", run["RTotalBuy"] - run["RTotalSell"])
-
-
-def trade_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """15-minute trade totals with trades that arrived behind the 30-minute
-    watermark dropped, and the number dropped per window.  Arrival order is
-    the message log's (append time, partition, offset)."""
-    trades = _trades(spark, data_dir, keep=["timestamp", "partition", "offset"])
-    return trading.late_trade_totals(trades)

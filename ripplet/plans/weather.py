@@ -47,12 +47,12 @@ def run_station_averages(
     checkpoint: str,
     keep: str = "last",
     trigger: str | None = "1 minute",
-    state: str | None = None,
+    state: str | None = "rocksdb",
 ) -> StreamingQuery:
     """Fold a weather event stream into per-station state and store each
     batch's changed stations.  ``keep='last'`` gives the moving average over
     the latest 10 events, ``'first'`` the frozen average over the first 10.
-    ``state="rocksdb"`` keeps the per-station state in RocksDB."""
+    The per-station state is kept in RocksDB by default."""
     averages = stations.count_window_state(events, keep=keep)
     with state_store(events.sparkSession, state):
         return write_versions(averages, out, checkpoint, "update", trigger, keys=["stationId"])

@@ -20,7 +20,7 @@ from ripplet.streaming.run import drain
 from ripplet.streaming.sinks import read_current, write_versions
 from ripplet.streaming.topics import Topic
 
-ENVELOPE = "key binary, value binary"
+ENVELOPE = "key binary, value binary, timestamp timestamp"
 
 
 def _message(num, card, ctype, values):
@@ -38,7 +38,8 @@ def _message(num, card, ctype, values):
 
 def _stage(spark, folder, index, messages):
     spark.createDataFrame([(None, m) for m in messages], "key string, value string").select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("timestamp"),
     ).coalesce(1).write.parquet(f"{folder}/part-{index:04d}")
 
 
@@ -86,3 +87,22 @@ def test_redelivered_copy_in_a_later_batch_is_dropped(spark, scratch):
                          keys=["StoreID", "start"]))
     got = sorted((r.invoices, r.sales) for r in read_current(spark, f"{scratch}/sales", ["StoreID", "start"]).collect())
     assert got == [(1, 1.0), (2, 12.0)]
+
+
+def test_late_and_undated_invoices_count_once(spark, scratch):
+    """Made-up messages: one invoice arrives 48 hours late, one has no creation time
+    and is delivered again in a later batch."""
+    hour = 3_600_000
+    invoice = lambda num, ms: json.dumps({"InvoiceNumber": num, "CreatedTime": ms, "StoreID": "S1", "TotalAmount": 2.0})
+    source = stream_parquet(spark, f"{scratch}/in/*", ENVELOPE)
+    batches = [[invoice("1", 100 * hour), invoice("2", None)], [invoice("3", 101 * hour)], [invoice("4", 52 * hour), invoice("2", None)]]
+    for i, batch in enumerate(batches):
+        _stage(spark, f"{scratch}/in", i, batch)
+        drain(publish_unique_invoices(source, f"{scratch}/unique", f"{scratch}/cp", trigger=None))
+        stream = spark.readStream.schema(schemas.INVOICE).parquet(f"{scratch}/unique")
+        drain(write_versions(hourly_store_sales(stream), f"{scratch}/sales", f"{scratch}/cp-sales", "update", None,
+                             keys=["StoreID", "start"]))
+    unique = spark.read.schema(schemas.INVOICE).parquet(f"{scratch}/unique")
+    assert sorted(r.InvoiceNumber for r in unique.collect()) == ["1", "2", "3", "4"]
+    sales = read_current(spark, f"{scratch}/sales", ["StoreID", "start"]).collect()
+    assert sorted(r.start.day for r in sales if r.start) == [3, 5, 5]
