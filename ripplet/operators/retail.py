@@ -119,16 +119,17 @@ def store_daily_sales(invoices: DataFrame) -> DataFrame:
     )
 
 
-def store_daily_distinct_cards(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct loyalty cards per store and UTC day (HyperLogLog++).
+def store_daily_distinct_cards(invoices: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct loyalty cards per store and UTC day (HyperLogLog).
 
-    ``rsd`` is the relative standard deviation of each estimate; a sketch is
-    built per task and merged, so no card list ever gathers in one place.
+    A sketch has 2 to the power ``log_buckets`` buckets: small groups are counted all
+    but exactly, large ones to about 1%.  It is built per task and merged, so
+    no card list ever gathers in one place.
     """
     return (
         invoices.withColumn("day", utc_date_from_millis("CreatedTime"))
         .groupBy("StoreID", "day")
-        .agg(F.approx_count_distinct("CustomerCardNo", rsd).alias("cards"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerCardNo", log_buckets)).alias("cards"))
     )
 
 

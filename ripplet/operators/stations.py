@@ -49,24 +49,17 @@ def _events(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _trim(pdf: pd.DataFrame, key: str, n: int, keep: str) -> pd.DataFrame:
-    ordered = pdf.sort_values([key, *_ORDER], kind="mergesort", na_position="first")
-    groups = ordered.groupby(key, dropna=False, sort=False)
-    return groups.tail(n) if keep == "last" else groups.head(n)
+def _trim_batches(df: DataFrame, key: str, n: int, keep: str) -> DataFrame:
+    """Keep at most ``n`` events per key in every Arrow batch, so that a busy
+    station ships few rows; nothing is held between batches."""
 
-
-def _pretrim(df: DataFrame, key: str, n: int, keep: str) -> DataFrame:
-    """Keep at most ``n`` events per key in every input partition."""
-
-    def trim_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            kept = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            kept = _trim(kept, key, n, keep)
-        if kept is not None:
-            yield kept
+            ordered = pdf.sort_values([key, *_ORDER], kind="mergesort", na_position="first")
+            groups = ordered.groupby(key, dropna=False, sort=False)
+            yield groups.tail(n) if keep == "last" else groups.head(n)
 
-    return df.mapInPandas(trim_partition, df.schema)
+    return df.mapInPandas(trim, df.schema)
 
 
 def _finish(folded: DataFrame, key: str, min_count: int) -> DataFrame:
@@ -91,9 +84,8 @@ def count_window_average(
     """Table form: per-station averages over the first or last ``n`` events."""
     if keep not in ("first", "last"):
         raise ValueError("keep is 'first' or 'last'")
-    trimmed = _pretrim(_events(df, key), key, n, keep)
     order = [F.col(c).desc() if keep == "last" else F.col(c).asc() for c in _ORDER]
-    ranked = trimmed.withColumn(
+    ranked = _events(df, key).withColumn(
         "__rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))
     ).where(F.col("__rank") <= n)
     folded = ranked.groupBy(key).agg(
@@ -164,7 +156,7 @@ def count_window_state(
     """
     if keep not in ("first", "last"):
         raise ValueError("keep is 'first' or 'last'")
-    trimmed = _pretrim(_events(stream, key), key, n, keep)
+    trimmed = _trim_batches(_events(stream, key), key, n, keep)
     key_type = stream.schema[key].dataType.simpleString()
     folded = trimmed.groupBy(key).applyInPandasWithState(
         _fold_function(key, n, keep),

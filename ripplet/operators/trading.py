@@ -185,78 +185,3 @@ def amount_quantiles(
             F.col("__q")[1].alias("p95"),
         )
     )
-
-
-def arrival_watermark(
-    df: DataFrame,
-    time: str,
-    arrival: Sequence[str],
-    delay: str = "30 minutes",
-    bucket: str = "1 minute",
-) -> DataFrame:
-    """Add ``watermark``: the latest ``time`` among rows that arrived before
-    this one (in ``arrival`` order, first column a timestamp), less ``delay``.
-
-    This is the watermark a stream would hold if every message were its own
-    micro-batch.  The running maximum is a two-level prefix: a window within
-    each ``bucket`` of arrival time, plus the maximum of all earlier buckets
-    from the small table of bucket maxima, so no single task sees the
-    whole arrival sequence.
-    """
-    seconds = _interval_seconds(bucket)
-    keyed = df.withColumn(
-        "__bucket", F.floor(F.unix_seconds(F.col(arrival[0])) / F.lit(seconds))
-    )
-    before = (
-        Window.partitionBy("__bucket")
-        .orderBy(*arrival)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inside = keyed.withColumn("__inside", F.max(time).over(before))
-    per_bucket = keyed.groupBy("__bucket").agg(F.max(time).alias("__bucket_max"))
-    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "__bucket", F.max("__bucket_max").over(earlier).alias("__earlier")
-    )
-    latest = F.greatest(F.col("__inside"), F.col("__earlier"))
-    return (
-        inside.join(offsets, "__bucket", "left")
-        .withColumn("watermark", latest - F.expr(f"INTERVAL {delay}"))
-        .drop("__bucket", "__inside", "__earlier")
-    )
-
-
-def late_trade_totals(
-    trades: DataFrame,
-    arrival: Sequence[str] = ("timestamp", "partition", "offset"),
-    size: str = "15 minutes",
-    delay: str = "30 minutes",
-) -> DataFrame:
-    """Window totals with trades that arrived behind the watermark dropped,
-    and the number dropped per window (``late_trades``).
-
-    A trade is late when its window ends at or before the watermark at its
-    arrival (see :func:`arrival_watermark`).  One row per window holding any
-    trade with an event time; totals cover the kept trades only (null when
-    none was kept).
-    """
-    marked = arrival_watermark(split_sides(trades), "CreatedTime", list(arrival), delay)
-    win = F.window("CreatedTime", size)
-    late = win.end <= F.col("watermark")
-    is_late = F.coalesce(late, F.lit(False))
-    return (
-        marked.where(F.col("CreatedTime").isNotNull())
-        .groupBy(win.alias("window"))
-        .agg(
-            F.sum(F.when(~is_late, F.col("Buy"))).alias("Total_Buy"),
-            F.sum(F.when(~is_late, F.col("Sell"))).alias("Total_Sell"),
-            F.count(F.when(is_late, F.lit(1))).alias("late_trades"),
-        )
-        .select(
-            F.col("window.start").alias("start"),
-            F.col("window.end").alias("end"),
-            "Total_Buy",
-            "Total_Sell",
-            "late_trades",
-        )
-    )

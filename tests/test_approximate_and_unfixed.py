@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ripplet.functions.time import utc_date_from_millis
+from ripplet.operators import retail as operators
 from ripplet.plans import ads, retail, trading, weather
 from ripplet.sources.files import read_table
 from support import diff_rows, spark_rows
@@ -71,3 +72,10 @@ def test_weather_records_keep_every_value(spark, folder):
         "pressure:double,temp:double>"
     )
     assert diff_rows(spark_rows(records), spark_rows(raw)) is None
+
+
+def test_distinct_cards_in_thousands_of_small_groups(spark):
+    rows = spark.range(4000 * 12).selectExpr(
+        "cast(id % 4000 as string) as StoreID", "0L as CreatedTime", "cast(id as string) as CustomerCardNo"
+    )
+    assert operators.store_daily_distinct_cards(rows).where("cards <> 12").count() == 0
