@@ -69,19 +69,19 @@ CLICKS = "ImpressionId string, CreatedTime string"
 
 
 def _ads(spark):
-    # Invented impressions and clicks: clicked after 18, 12, 16 and 9 minutes,
-    # the first one twice; one click before its impression; one exactly at 15.
+    # Made-up impressions and clicks at the edges of a 15-minute range: one second too
+    # late, at once, one second too early, just in time, never, and twice.
     imps = spark.createDataFrame(
-        [("101", "2024-01-01 10:00:00", "X"), ("102", "2024-01-01 10:05:00", "Y"),
-         ("103", "2024-01-01 10:10:00", "X"), ("104", "2024-01-01 10:15:00", None),
-         ("105", "2024-01-01 10:20:00", "Y"), ("106", "2024-01-01 10:25:00", "Y"),
-         ("107", None, "Z")],
+        [("201", "2024-01-01 08:00:00", "X"), ("202", "2024-01-01 08:01:00", "Y"),
+         ("203", "2024-01-01 08:30:00", "X"), ("204", "2024-01-01 09:00:00", None),
+         ("205", "2024-01-01 09:10:00", "Y"), ("206", "2024-01-01 09:30:00", "Y"),
+         ("207", None, "Z")],
         IMPS,
     )
     clicks = spark.createDataFrame(
-        [("101", "2024-01-01 10:18:00"), ("101", "2024-01-01 10:18:00"), ("102", "2024-01-01 10:17:00"),
-         ("103", "2024-01-01 10:26:00"), ("104", "2024-01-01 10:24:00"), ("105", "2024-01-01 10:19:00"),
-         ("106", "2024-01-01 10:40:00"), ("999", "2024-01-01 10:30:00")],
+        [("201", "2024-01-01 08:15:01"), ("202", "2024-01-01 08:01:00"), ("203", "2024-01-01 08:29:59"),
+         ("204", "2024-01-01 09:15:00"), ("206", "2024-01-01 09:31:00"), ("206", "2024-01-01 09:32:00"),
+         ("999", "2024-01-01 09:00:00")],
         CLICKS,
     )
     return imps, clicks
@@ -91,7 +91,7 @@ def test_interval_join_bounds(spark):
     imps, clicks = _ads(spark)
     pairs = joins.correlate(joins.impression_events(imps), joins.click_events(clicks), within="15 minutes")
     got = sorted(r.ImpressionId for r in pairs.collect())
-    assert got == ["102", "104", "106"]
+    assert got == ["202", "204", "206", "206"]
 
 
 def test_campaigner_counts(spark):
@@ -112,7 +112,7 @@ def test_stream_join_either_order_and_restart(spark, scratch):
     assert read_pairs(spark, out).count() == 0
     imps.write.parquet(f"{scratch}/imps/part-0001")
     drain(run_click_join(imp_stream, click_stream, out, cp, trigger=None))
-    assert read_pairs(spark, out).count() == 7
+    assert read_pairs(spark, out).count() == 6
 
 
 def test_left_join_emits_unclicked_after_watermark(spark, scratch):
@@ -130,9 +130,9 @@ def test_left_join_emits_unclicked_after_watermark(spark, scratch):
         )
     )
     got = sorted((r.ImpressionId, r.ClickTime is None) for r in read_pairs(spark, out).collect())
-    # Watermark 11:30: every 10:xx impression's range has passed.
-    assert got == [("101", True), ("102", False), ("103", True), ("104", False), ("105", True),
-                   ("106", False), ("200", False)]
+    # Watermark 11:30: the range of every impression before ten has passed.
+    assert got == [("200", False), ("201", True), ("202", False), ("203", True), ("204", False),
+                   ("205", True), ("206", False), ("206", False)]
 
 
 def test_watermarked_join_drops_late_rows(spark, scratch):
@@ -221,7 +221,7 @@ def test_join_with_rocksdb_state_gives_the_same_pairs(spark, scratch):
             )
         )
         outs[state] = sorted(map(tuple, read_pairs(spark, out).collect()), key=str)
-    assert outs[None] == outs["rocksdb"] and len(outs[None]) == 7
+    assert outs[None] == outs["rocksdb"] and len(outs[None]) == 6
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )

@@ -24,8 +24,8 @@ def _row(ts, age, country, comment):
 def test_csv_round_trip_keeps_records_whole(spark, scratch):
     # Made-up survey answers with awkward comment text.
     rows = [
-        _row("2014-08-27 11:29:31", 37, "United States", 'said "no", then\nleft'),
-        _row("2014-08-27 11:29:37", 44, "Canada ", "NA"),
+        _row("2023-11-05 06:07:08", 19, "United States", 'said "no", then\nleft'),
+        _row("2023-11-06 23:59:59", 75, "Canada ", "NA"),
         _row("bad time", -1, "Canada", "Zoë, naïve; ünïcode\r\nline"),
         _row(None, None, None, ""),
     ]
@@ -35,7 +35,7 @@ def test_csv_round_trip_keeps_records_whole(spark, scratch):
     got = sorted(back.collect(), key=lambda r: (r.Age is None, r.Age))
     assert len(got) == 4
     assert got[0].Age == -1 and got[0].Timestamp is None and got[0].comments == "Zoë, naïve; ünïcode\r\nline"
-    assert got[1].Timestamp == dt.datetime(2014, 8, 27, 11, 29, 31)
+    assert got[1].Timestamp == dt.datetime(2023, 11, 5, 6, 7, 8)
     assert got[1].comments == 'said "no", then\nleft' and got[1].state == "NA"
     assert got[2].Country == "Canada"
     assert got[3].Country is None and got[3].comments is None

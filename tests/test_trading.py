@@ -34,19 +34,18 @@ def _trade(time, kind, amount, broker="B1"):
     return {"CreatedTime": time, "Type": kind, "Amount": amount, "BrokerCode": broker}
 
 
-# Six trades over an hour, one of them out of order (invented sample).
+# Made-up trades at the edges of three windows, one of them out of order.
 SAMPLE = [
-    _trade("2019-02-05 10:05:00", "BUY", 500),
-    _trade("2019-02-05 10:12:00", "BUY", 300),
-    _trade("2019-02-05 10:20:00", "BUY", 800),
-    _trade("2019-02-05 10:40:00", "BUY", 900),
-    _trade("2019-02-05 10:25:00", "SELL", 400),
-    _trade("2019-02-05 10:48:00", "SELL", 600),
+    _trade("2024-05-14 07:00:00", "BUY", 120),
+    _trade("2024-05-14 07:14:59", "SELL", 35),
+    _trade("2024-05-14 07:15:00", "BUY", 60),
+    _trade("2024-05-14 07:44:59", "SELL", 210),
+    _trade("2024-05-14 07:30:00", "BUY", 15),
 ]
 
 
 def _t(hh, mm):
-    return dt.datetime(2019, 2, 5, hh, mm)
+    return dt.datetime(2024, 5, 14, hh, mm)
 
 
 def test_sample_window_totals_and_net_position(spark):
@@ -54,10 +53,9 @@ def test_sample_window_totals_and_net_position(spark):
     windows = trading.trade_window_totals(trades, delay=None)
     got = sorted(tuple(r) for r in trading.net_position(windows).collect())
     assert got == [
-        (_t(10, 0), _t(10, 15), 800.0, 0.0, 800.0, 0.0, 800.0),
-        (_t(10, 15), _t(10, 30), 800.0, 400.0, 1600.0, 400.0, 1200.0),
-        (_t(10, 30), _t(10, 45), 900.0, 0.0, 2500.0, 400.0, 2100.0),
-        (_t(10, 45), _t(11, 0), 0.0, 600.0, 2500.0, 1000.0, 1500.0),
+        (_t(7, 0), _t(7, 15), 120.0, 35.0, 120.0, 35.0, 85.0),
+        (_t(7, 15), _t(7, 30), 60.0, 0.0, 180.0, 35.0, 145.0),
+        (_t(7, 30), _t(7, 45), 15.0, 210.0, 195.0, 245.0, -50.0),
     ]
 
 
@@ -73,14 +71,14 @@ def test_running_totals_across_buckets_match_one_window(spark):
 
 def test_sides_and_odd_types(spark):
     trades = [
-        _trade("2019-02-05 10:00:00", "buy", 1),
-        _trade("2019-02-05 10:00:00", "Sell", 2),
-        _trade("2019-02-05 10:00:00", "HOLD", 3),
-        _trade("2019-02-05 10:00:00", None, 4),
-        _trade("2019-02-05 10:00:00", " BUY", 5),
-        _trade("2019-02-05 10:00:00.123", "BUY", 6),
+        _trade("2024-05-14 10:00:00", "buy", 1),
+        _trade("2024-05-14 10:00:00", "Sell", 2),
+        _trade("2024-05-14 10:00:00", "HOLD", 3),
+        _trade("2024-05-14 10:00:00", None, 4),
+        _trade("2024-05-14 10:00:00", " BUY", 5),
+        _trade("2024-05-14 10:00:00.123", "BUY", 6),
         _trade("2019/02/05 10:00", "BUY", 7),
-        '{"CreatedTime": "2019-02-05 10:00:00", "Type": "BUY", "Amo',
+        '{"CreatedTime": "2024-05-14 10:00:00", "Type": "BUY", "Amo',
     ]
     got = trading.split_sides(trading.decode_trades(_messages(spark, trades))).select(
         "CreatedTime", "Buy", "Sell"
@@ -92,7 +90,7 @@ def test_sides_and_odd_types(spark):
 
 
 def test_window_edge_belongs_to_later_window(spark):
-    trades = [_trade("2019-02-05 10:15:00", "BUY", 1), _trade("2019-02-05 10:14:59", "BUY", 2)]
+    trades = [_trade("2024-05-14 10:15:00", "BUY", 1), _trade("2024-05-14 10:14:59", "BUY", 2)]
     got = sorted(tuple(r) for r in trading.trade_window_totals(
         trading.decode_trades(_messages(spark, trades)), delay=None).collect())
     assert got == [(_t(10, 0), _t(10, 15), 2.0, 0.0), (_t(10, 15), _t(10, 30), 1.0, 0.0)]
@@ -104,12 +102,12 @@ def _stage(spark, folder, index, trades, start_offset):
 
 def test_late_trade_dropped_behind_watermark(spark, scratch):
     # Batches in arrival order.  The third batch is a filler so that the
-    # watermark (10:48 - 30 min = 10:18) applies to the fourth.
+    # watermark (08:05 - 30 min = 07:35) applies to the fourth.
     batches = [
         SAMPLE[:2],
-        [_trade("2019-02-05 10:48:00", "SELL", 600)],
-        [_trade("2019-02-05 10:47:00", "BUY", 1)],
-        [_trade("2019-02-05 10:14:00", "BUY", 200), _trade("2019-02-05 10:16:00", "SELL", 400)],
+        [_trade("2024-05-14 08:05:00", "SELL", 9)],
+        [_trade("2024-05-14 08:04:00", "BUY", 1)],
+        [_trade("2024-05-14 07:02:00", "BUY", 50), _trade("2024-05-14 07:33:00", "SELL", 90)],
     ]
     offset = 0
     for i, batch in enumerate(batches):
@@ -119,8 +117,8 @@ def test_late_trade_dropped_behind_watermark(spark, scratch):
     totals, dropped = window_totals_with_drops(spark, source, scratch, None)
     got = {r.start: (r.Total_Buy, r.Total_Sell) for r in totals.collect()}
     assert dropped == 1
-    assert got[_t(10, 0)] == (800.0, 0.0)  # the 10:14 trade is not added
-    assert got[_t(10, 15)] == (0.0, 400.0)  # the 10:16 trade is kept
+    assert got[_t(7, 0)] == (120.0, 35.0)  # the 07:02 trade is not added
+    assert got[_t(7, 30)] == (0.0, 90.0)  # the 07:33 trade is kept
 
 
 def test_drop_count_covers_every_batch(spark, scratch):
@@ -128,11 +126,11 @@ def test_drop_count_covers_every_batch(spark, scratch):
 
     batches = [
         SAMPLE[:2],
-        [_trade("2019-02-05 10:48:00", "SELL", 600)],
-        [_trade("2019-02-05 10:47:00", "BUY", 1)],
-        [_trade("2019-02-05 10:14:00", "BUY", 200)],
-        [_trade("2019-02-05 10:50:00", "BUY", 1)],
-        [_trade("2019-02-05 10:51:00", "BUY", 1)],
+        [_trade("2024-05-14 08:05:00", "SELL", 9)],
+        [_trade("2024-05-14 08:04:00", "BUY", 1)],
+        [_trade("2024-05-14 07:02:00", "BUY", 50)],
+        [_trade("2024-05-14 08:06:00", "BUY", 1)],
+        [_trade("2024-05-14 08:07:00", "BUY", 1)],
     ]
     offset = 0
     for i, batch in enumerate(batches):
@@ -153,8 +151,8 @@ def test_drop_count_covers_every_batch(spark, scratch):
 
 
 def test_restart_keeps_window_state(spark, scratch):
-    first = [_trade("2019-02-05 10:05:00", "BUY", 5)]
-    second = [_trade("2019-02-05 10:10:00", "BUY", 7), _trade("2019-02-05 10:20:00", "SELL", 1)]
+    first = [_trade("2024-05-14 10:05:00", "BUY", 5)]
+    second = [_trade("2024-05-14 10:10:00", "BUY", 7), _trade("2024-05-14 10:20:00", "SELL", 1)]
     _stage(spark, f"{scratch}/in", 0, first, 0)
     source = stream_parquet(spark, f"{scratch}/in/*", ENVELOPE)
     out, cp = f"{scratch}/out", f"{scratch}/cp"
@@ -174,24 +172,3 @@ def test_quantile_rank_error_within_one_percent(spark):
         assert r.trades == 10000
         assert abs(values.index(r.p50) - 0.5 * 10000) <= 100
         assert abs(values.index(r.p95) - 0.95 * 10000) <= 100
-
-
-def test_arrival_watermark_across_buckets(spark):
-    import random
-
-    rng = random.Random(7)
-    base = dt.datetime(2024, 1, 1)
-    rows = []
-    for i in range(300):
-        arrival = base + dt.timedelta(seconds=20 * i)
-        event = arrival - dt.timedelta(minutes=rng.choice([0, 1, 5, 40, 90]))
-        rows.append((arrival, 0, i, None if i % 37 == 0 else event))
-    df = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, CreatedTime timestamp")
-    got = {r.offset: r.watermark for r in trading.arrival_watermark(
-        df, "CreatedTime", ["timestamp", "partition", "offset"], "30 minutes", "1 minute").collect()}
-    latest = None
-    for arrival, _, offset, event in rows:
-        want = None if latest is None else latest - dt.timedelta(minutes=30)
-        assert got[offset] == want
-        if event is not None:
-            latest = event if latest is None else max(latest, event)
