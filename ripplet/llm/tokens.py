@@ -7,6 +7,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ class Encoder:
         return b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that pieces stay known."""
+    return Encoder(path)
+
+
 def _encode(tokenizer: str, end_id: int, batch_bytes: int = 16 << 20):
     end = np.array([end_id], dtype="<i4").tobytes()
 
@@ -94,7 +101,7 @@ def _encode(tokenizer: str, end_id: int, batch_bytes: int = 16 << 20):
         return pa.record_batch(columns, names=["doc_id", "part", "part_start", "n_tokens", "ids"]), start + int(counts.sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
         for given in batches:
             for doc_id, text in zip(given.column(0), given.column(1)):
