@@ -8,6 +8,8 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, count
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,13 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 MARKS = r"!-&(-@\[-`{-~"
 #: Text is cut before white space and between letters and marks.  No token reaches over
 #: such a cut, so a piece always has the same ids.
+#: The first choice takes most words, and only saves time.
 PIECE = re.compile(
-    rf"{SPACE}*+(?:[{LETTERS}]++(?=[{MARKS}'\s]|\Z)|[{MARKS}]++(?=[{LETTERS}\s]|\Z)|[\S\x1c-\x1f]+)|{SPACE}+"
+    rf" ?[{LETTERS}]++(?=[{MARKS}' \n]|\Z)|{SPACE}*+(?:[{LETTERS}]++(?=[{MARKS}'\s]|\Z)|[{MARKS}]++(?=[{LETTERS}\s]|\Z)|[\S\x1c-\x1f]+)|{SPACE}+"
 )
 CUT = re.compile(rf"(?<=[\S\x1c-\x1f]){SPACE}")
 CHARS_AT_ONCE = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -72,7 +75,7 @@ class Encoder:
         pieces = PIECE.findall(text)
         ids = list(map(self.known.get, pieces))
         if None in ids:
-            places = [i for i, known in enumerate(ids) if known is None]
+            places = list(compress(count(), map(not_, ids)))
             new = list({pieces[i] for i in places})
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             found = {piece: array("i", e.ids).tobytes() for piece, e in zip(new, encoded)}
@@ -89,7 +92,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _encode(tokenizer: str, end_id: int, batch_bytes: int = 16 << 20):
+def _encode(tokenizer: str, end_id: int, batch_bytes: int = 4 << 20):
     end = np.array([end_id], dtype="<i4").tobytes()
 
     def batch(part: int, start: int, doc_ids: list, ids: list[bytes]) -> tuple[pa.RecordBatch, int]:
