@@ -25,6 +25,7 @@ def decode_json(
     col: str,
     schema: str | T.StructType,
     keep: Sequence[str | Column] = (),
+    readable: str | None = None,
 ) -> DataFrame:
     """Decode UTF-8 JSON text or bytes in ``col`` into top-level columns,
     after the ``keep`` columns.
@@ -33,9 +34,10 @@ def decode_json(
     missing field is null, and a value of the wrong type is null.  A null,
     empty, truncated or otherwise malformed document gives null in every
     decoded column, and so does text that holds more than one document.  Each
-    document is parsed once, as the only element of an array: the parser
-    rejects an array as a whole, where it would keep the fields that it read
-    before a break in a single record.
+    document is parsed once, as the first element of an array that ends in a
+    null: the parser rejects an array as a whole, where it would keep the fields
+    that it read before a break in a single record.  ``readable`` names a column
+    that tells whether the value was one complete JSON object.
     """
     st = _struct(schema)
     text = F.col(col).cast("string")
@@ -43,12 +45,14 @@ def decode_json(
     parsed = df.select(
         *kept,
         F.from_json(
-            F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(st), {"allowSingleQuotes": "false"}
+            F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(st), {"allowSingleQuotes": "false"}
         ).alias("__parsed"),
     )
-    one = F.when(F.size("__parsed") == 1, F.get("__parsed", F.lit(0)))
+    alone = (F.size("__parsed") == 2) & F.get("__parsed", F.lit(1)).isNull()
+    one = F.when(alone, F.get("__parsed", F.lit(0)))
     names = [c for c in parsed.columns if c != "__parsed"]
-    return parsed.select(*names, *[one[f.name].alias(f.name) for f in st.fields])
+    flag = [one.isNotNull().alias(readable)] if readable else []
+    return parsed.select(*names, *flag, *[one[f.name].alias(f.name) for f in st.fields])
 
 
 def encode_json(*cols: Column | str) -> Column:

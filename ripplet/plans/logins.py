@@ -23,9 +23,8 @@ from ripplet.sources.files import read_if_present, read_table, stream_table
 from ripplet.streaming.run import drain
 from ripplet.streaming.sinks import (
     BATCH_COLUMN,
-    COMPACTED,
-    UPTO_COLUMN,
     batch_folder_writer,
+    compacting_writer,
     latest_compacted,
     write_batches,
 )
@@ -95,16 +94,11 @@ def run_login_upsert(
     def enrich_batch(batch: DataFrame) -> DataFrame:
         return joins.enrich(joins.parse_logins(batch), users())
 
-    upsert_folder = batch_folder_writer(updates)
+    reduced = lambda upto: joins.latest_per_key(latest_updates(spark, updates, upto, compacting=True))
+    store = compacting_writer(spark, updates, reduced, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = joins.latest_known_logins(joins.parse_logins(batch), users())
-        upsert_folder(latest, batch_id)
-        if batch_id > 0 and batch_id % compact_every == 0:
-            stored = latest_updates(spark, updates, upto=batch_id, compacting=True)
-            joins.latest_per_key(stored).write.mode("overwrite").parquet(
-                f"{updates}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
-            )
+        store(joins.latest_known_logins(joins.parse_logins(batch), users()), batch_id)
 
     writers = [upsert]
     if enriched:
@@ -121,11 +115,11 @@ def login_enrich_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = f"{base}/updates"
 
     def users() -> DataFrame:
-        return current_users(spark, read_table(spark, data_dir, "users"), updates)
+        return read_table(spark, data_dir, "users")
 
     logins = stream_table(spark, data_dir, "logins")
     drain(run_login_upsert(spark, logins, users, updates, f"{base}/checkpoint", None))
-    return users()
+    return current_users(spark, users(), updates)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

@@ -23,8 +23,8 @@ def run_word_count(
     state: str | None = "rocksdb",
 ) -> StreamingQuery:
     """Running word counts over text files arriving in ``source``, the whole
-    result re-emitted after every batch (complete mode) and stored in two
-    alternating slots.  The counts grow with the words, so they
+    result re-emitted after every batch (complete mode) and stored as
+    versions.  The counts grow with the words, so they
     are kept in RocksDB by default."""
     counts = word_count(stream_lines(spark, source, max_files))
     with state_store(spark, state):

@@ -3,9 +3,9 @@
 * :func:`write_files`   appends rows as files (JSON, Parquet, ...);
 * :func:`write_topic`   publishes an envelope to a message-bus topic;
 * :func:`write_batches` hands each micro-batch, cached once, to several writers;
-* :func:`write_versions` keeps each key's current row (update or complete
-  output) as per-batch folders, so a replayed batch overwrites its own
-  folder and changes nothing;
+* :func:`write_versions` keeps each key's current row: update output as one
+  folder per batch, so that a replayed batch changes nothing, and complete
+  output as whole versions that readers see only when they are finished;
 * :func:`register_result_table` exposes such output as a named SQL view.
 
 Result tables live in files on shared storage, never in driver memory.
@@ -13,13 +13,13 @@ Result tables live in files on shared storage, never in driver memory.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ripplet.sources.files import read_if_present
 from ripplet.streaming.run import with_trigger
 
 BATCH_COLUMN = "batch_id"
@@ -118,7 +118,44 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> BatchWriter:
     return write
 
 
-SLOT_COLUMN = "slot"
+VERSION_COLUMN = "version"
+# Complete results kept for readers that are still busy with them.
+VERSIONS_KEPT = 10
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and the path as its own type."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _finished(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the folders ``<path>/<column>=<value>`` that were written to the end."""
+    fs, at = _file_system(spark, path)
+    if not fs.exists(at):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(at)]
+    ours = [n for n in names if n.startswith(f"{column}=")]
+    done = [n for n in ours if fs.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1])]
+    return [n.split("=", 1)[1] for n in done]
+
+
+class Superseded:
+    """Folders written by this run, removed once newer ones have taken their place."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.written = spark, []
+
+    def add(self, batch_id: int, folder: str) -> None:
+        self.written.append((batch_id, folder))
+
+    def remove(self, upto: int) -> None:
+        """Remove what was added for batches up to ``upto``."""
+        for batch_id, folder in self.written:
+            if batch_id <= upto:
+                fs, at = _file_system(self.spark, folder)
+                fs.delete(at, True)
+        self.written = [w for w in self.written if w[0] > upto]
 
 
 def _create_empty(df: DataFrame, path: str, mode: str) -> None:
@@ -128,19 +165,26 @@ def _create_empty(df: DataFrame, path: str, mode: str) -> None:
     spark = df.sparkSession
     empty = spark.createDataFrame([], df.schema)
     if mode == "complete":
-        empty.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")).write.mode("ignore").parquet(
-            f"{path}/{SLOT_COLUMN}=1"
-        )
+        if not _finished(spark, path, VERSION_COLUMN):
+            empty.write.parquet(_version(path, -1))
     else:
         empty.write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
         empty.write.mode("ignore").parquet(f"{path}/{COMPACTED}/{UPTO_COLUMN}=-1")
 
 
-def _slot_writer(path: str) -> BatchWriter:
+def _version(path: str, batch_id: int) -> str:
+    """A new folder for a batch's whole result; names sort by batch."""
+    return f"{path}/{VERSION_COLUMN}={batch_id + 1:012d}-{uuid.uuid4().hex}"
+
+
+def _version_writer(spark: SparkSession, path: str) -> BatchWriter:
+    old = Superseded(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/{SLOT_COLUMN}={batch_id % 2}")
+        folder = _version(path, batch_id)
+        batch.write.parquet(folder)
+        old.add(batch_id, folder)
+        old.remove(batch_id - VERSIONS_KEPT)
 
     return write
 
@@ -167,44 +211,55 @@ def write_versions(
     every ``compact_every`` batches the current rows are also written to
     ``<path>/_compacted/upto=<id>``, so a reader combines one compacted copy
     with at most ``compact_every`` batch folders however long the stream
-    runs.  Complete output is the whole result every batch, so only two
-    copies are kept: batch ``id`` overwrites slot ``id % 2``, and readers
-    take the slot with the higher batch id (the other slot stays whole while
-    one is rewritten, and a replayed batch rewrites its own slot).
+    runs.  What a copy supersedes is removed when the next copy is made.
+
+    Complete output is the whole result every batch.  Each goes to a folder of
+    its own, readers take the newest that is finished, and the latest
+    ``VERSIONS_KEPT`` stay for readers that have already started.
+
+    A run removes only folders that it wrote itself; the last ones from before a
+    restart stay.
     """
     _create_empty(df, path, mode)
+    spark = df.sparkSession
     if mode == "complete":
-        return write_batches(df, [_slot_writer(path)], checkpoint, mode, trigger, name)
-    folder = batch_folder_writer(path)
-    writers: list[BatchWriter] = [folder]
-    if keys and compact_every:
-
-        def compact(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > 0 and batch_id % compact_every == 0:
-                spark = batch.sparkSession
-                current = read_current(spark, path, keys, upto=batch_id, compacting=True)
-                current.write.mode("overwrite").parquet(
-                    f"{path}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
-                )
+        return write_batches(df, [_version_writer(spark, path)], checkpoint, mode, trigger, name)
+    if not (keys and compact_every):
+        return write_batches(df, [batch_folder_writer(path)], checkpoint, mode, trigger, name)
+    current = lambda upto: read_current(spark, path, keys, upto=upto, compacting=True)
+    return write_batches(df, [compacting_writer(spark, path, current, compact_every)], checkpoint, mode, trigger, name)
 
-        writers.append(compact)
-    return write_batches(df, writers, checkpoint, mode, trigger, name)
+
+def compacting_writer(spark: SparkSession, path: str, current: Callable[[int], DataFrame], every: int) -> BatchWriter:
+    """A batch folder writer that stores ``current(batch_id)`` as a compacted copy every
+    ``every`` batches, and then removes what the copy before it superseded."""
+    write_folder = batch_folder_writer(path)
+    old = Superseded(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_folder(batch, batch_id)
+        old.add(batch_id, f"{path}/{BATCH_COLUMN}={batch_id}")
+        if batch_id > 0 and batch_id % every == 0:
+            copy = f"{path}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
+            current(batch_id).write.mode("overwrite").parquet(copy)
+            old.remove(batch_id - every)
+            # This copy is superseded by the next, and removed by the one after that.
+            old.add(batch_id + 1, copy)
+
+    return write
 
 
 def latest_compacted(spark: SparkSession, path: str, upto: int | None, strict: bool = False):
     """The newest compacted copy at or before ``upto`` (before it, when
     ``strict``) as (rows, its batch).  Compaction reads strictly older
     copies, so a replayed batch never reads the folder it rewrites."""
-    copies = read_if_present(lambda: spark.read.parquet(f"{path}/{COMPACTED}"))
-    if copies is None:
-        return None, None
+    copies = [int(c) for c in _finished(spark, f"{path}/{COMPACTED}", UPTO_COLUMN)]
     if upto is not None:
-        copies = copies.where(F.col(UPTO_COLUMN) < upto if strict else F.col(UPTO_COLUMN) <= upto)
-    newest = copies.agg(F.max(UPTO_COLUMN)).first()[0]
-    if newest is None:
+        copies = [c for c in copies if (c < upto if strict else c <= upto)]
+    if not copies:
         return None, None
-    rows = copies.where(F.col(UPTO_COLUMN) == newest).drop(UPTO_COLUMN)
-    return rows, newest
+    newest = max(copies)
+    return spark.read.parquet(f"{path}/{COMPACTED}/{UPTO_COLUMN}={newest}"), newest
 
 
 def read_current(
@@ -220,18 +275,21 @@ def read_current(
     With ``keys`` (update output), each key's row from its latest batch,
     starting from the newest compacted copy; the choice is a ``max_by``
     aggregate, partial per task, so no key's history is gathered in one
-    place.  Complete output (written in slots) gives the rows of the newer
-    slot, which already hold one row per key.  ``upto`` reads update output
+    place.  Complete output gives the rows of the newest finished version, which
+    already hold one row per key.  ``upto`` reads update output
     as it stood after that batch.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    whole = _finished(spark, path, VERSION_COLUMN)
+    if whole:
+        return reader.parquet(f"{path}/{VERSION_COLUMN}={max(whole)}")
     versions = reader.parquet(path)
     if upto is not None:
         versions = versions.where(F.col(BATCH_COLUMN) <= upto)
-    data_cols = [c for c in versions.columns if c not in (BATCH_COLUMN, SLOT_COLUMN)]
-    if keys and SLOT_COLUMN not in versions.columns:
+    data_cols = [c for c in versions.columns if c != BATCH_COLUMN]
+    if keys:
         base, since = latest_compacted(spark, path, upto, strict=compacting)
         if base is not None:
             versions = versions.where(F.col(BATCH_COLUMN) > since).unionByName(
@@ -257,13 +315,17 @@ def register_result_table(
 
     The view is SQL text over the folder, so every query of it lists the
     folder again and sees the batches written so far while the stream runs.
-    It picks rows as :func:`read_current` does, with the stored schema.
+    It picks rows as :func:`read_current` does, with the stored schema.  Over
+    complete output the view is the newest version at the time of the call.
     """
+    if _finished(spark, path, VERSION_COLUMN):
+        read_current(spark, path, keys).createOrReplaceTempView(name)
+        return spark.table(name)
     stored = spark.read.parquet(path).columns
-    cols = [c for c in stored if c not in (BATCH_COLUMN, SLOT_COLUMN)]
+    cols = [c for c in stored if c != BATCH_COLUMN]
     q = lambda c: f"`{c}`"
     source = f"parquet.`{path}`"
-    if SLOT_COLUMN in stored or not keys:
+    if not keys:
         text = (
             f"WITH v AS (SELECT * FROM {source}) "
             f"SELECT {', '.join(map(q, cols))} FROM v "
