@@ -3,7 +3,7 @@ sliding-window maxima."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplet import schemas
@@ -58,3 +58,25 @@ def sliding_max(
         )
     )
     return out
+
+
+def outages(readings: DataFrame, longer_than: int = 1800) -> DataFrame:
+    """Every stretch of more than ``longer_than`` seconds in which a sensor sent nothing.
+
+    Times are first reduced to the first and last in each slot of that length, as no
+    outage fits inside one.  So a busy sensor costs a few rows a day, and repeated
+    or late readings change nothing.  Rows without a sensor or a time are left out.
+    """
+    seen = F.col("CreatedTime")
+    slots = (
+        readings.where("SensorID is not null and CreatedTime is not null")
+        .groupBy("SensorID", F.floor(F.unix_timestamp(seen) / longer_than).alias("slot"))
+        .agg(F.min(seen).alias("next_seen"), F.max(seen).alias("last"))
+    )
+    before = F.lag("last").over(Window.partitionBy("SensorID").orderBy("slot"))
+    silent = (F.unix_timestamp("next_seen") - F.unix_timestamp("last_seen")).alias("silent_seconds")
+    return (
+        slots.withColumn("last_seen", before)
+        .select("SensorID", "last_seen", "next_seen", silent)
+        .where(F.col("silent_seconds") > longer_than)
+    )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplet.plans import ads, logins, retail, sensors, survey, trading, weather
+from ripplet.plans import ads, baskets, intake, logins, retail, sensors, survey, trading, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +27,11 @@ JOBS: dict[str, Job] = {
     "rewards_chained_jobs": retail.rewards_chained_jobs,
     "invoice_message_dedup": retail.invoice_message_dedup,
     "store_hourly_sales": retail.store_hourly_sales,
+    "invoice_quarantine": intake.invoice_quarantine,
+    "card_scores": baskets.card_scores,
+    "item_pairs": baskets.item_pairs,
+    "store_top_items": baskets.store_top_items,
+    "card_recommendations": baskets.card_recommendations,
     "trade_message_decode": trading.trade_message_decode,
     "trade_side_split": trading.trade_side_split,
     "broker_window_totals": trading.broker_window_totals,
@@ -40,6 +45,7 @@ JOBS: dict[str, Job] = {
     "sensor_reading_decode": sensors.sensor_reading_decode,
     "sliding_sensor_max": sensors.sliding_sensor_max,
     "sliding_sensor_max_append": sensors.sliding_sensor_max_append,
+    "sensor_outages": sensors.sensor_outages,
     "login_user_enrich": logins.login_user_enrich,
     "login_enrich_upsert": logins.login_enrich_upsert,
     "impression_click_join": ads.impression_click_join,

@@ -65,3 +65,8 @@ def sliding_sensor_max_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "sensor_lines")
     drain(run_sliding_max(lines, f"{base}/out", f"{base}/checkpoint", "append", None))
     return read_sliding_max(spark, f"{base}/out", "append")
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than 30 minutes without a reading, so that dead sensors are noticed."""
+    return sensors.outages(sensor_reading_decode(spark, data_dir))

@@ -33,6 +33,7 @@ def write_files(
     trigger: str | None = None,
     mode: str = "append",
     name: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to files.  The file sink's log makes output exactly
     once across restarts from ``checkpoint``."""
@@ -42,6 +43,8 @@ def write_files(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, trigger).start()
