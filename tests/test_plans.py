@@ -75,13 +75,13 @@ def test_campaigner_counts_no_cartesian(spark, sf):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_only_station_state_runs_python(spark, sf):
+def test_weather_tables_run_no_python(spark, sf):
     from ripplet.operators.stations import count_window_average
     from ripplet.sources.files import read_table
 
-    plan = _plan(count_window_average(read_table(spark, sf, "weather_events")))
-    assert "MapInPandas" in plan
-    assert not any(node in _plan(weather.weather_record_map(spark, sf)) for node in PYTHON_NODES)
+    averages = count_window_average(read_table(spark, sf, "weather_events"))
+    for table in (averages, weather.weather_record_map(spark, sf)):
+        assert not any(node in _plan(table) for node in PYTHON_NODES)
 
 
 @pytest.mark.parametrize(
