@@ -17,6 +17,10 @@ from ripplet.functions.time import parse_event_time
 CLICK_WINDOW = "15 minutes"
 # How far event time may trail the latest seen before rows count as late.
 LATE_DELAY = "30 minutes"
+# The same for clicks and impressions that come as messages: clicks are credited for
+# longer, and messages may be held up for hours before they reach their topic.
+CREDIT_WINDOW = "2 days"
+MESSAGE_DELAY = "8 hours"
 
 
 def parse_logins(logins: DataFrame) -> DataFrame:
@@ -96,6 +100,18 @@ def click_events(clicks: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(events: DataFrame, id_: str, time: str, delay: str) -> DataFrame:
+    """Events with an id and a time, each once however often it was delivered.
+
+    On a stream, events may come up to ``delay`` behind the latest; what is known
+    of older ones is forgotten, since they could only come late.
+    """
+    events = events.dropna(subset=[id_, time])
+    if events.isStreaming:
+        events = events.withWatermark(time, delay)
+    return events.dropDuplicates()
+
+
 def _within(within: str) -> Column:
     return (F.col("ClickTime") >= F.col("ImpressionTime")) & (
         F.col("ClickTime") <= F.col("ImpressionTime") + F.expr(f"INTERVAL {within}")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ripplet.functions.messages import from_messages
 from ripplet.operators import joins
+from ripplet.schemas import CLICK, IMPRESSION
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
 from ripplet.streaming.run import drain, idle_batches, state_store
@@ -98,6 +100,41 @@ def impression_click_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_click_credit(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    out: str,
+    checkpoint: str,
+    within: str = joins.CREDIT_WINDOW,
+    delay: str = joins.MESSAGE_DELAY,
+    trigger: str | None = "1 minute",
+) -> StreamingQuery:
+    """Decode the messages of an impression and a click topic and append each click
+    with the impression it followed by at most ``within`` to Parquet files.
+
+    Messages delivered again count once, and those that cannot be decoded or lack an
+    id or a time are left out.  None that comes up to ``delay`` late is lost.  State
+    reaches back over both spans, so it lives in RocksDB."""
+    shown = joins.impression_events(from_messages(impressions, IMPRESSION))
+    clicked = joins.click_events(from_messages(clicks, CLICK))
+    pairs = joins.correlate(
+        joins.first_deliveries(shown, "ImpressionId", "ImpressionTime", delay),
+        joins.first_deliveries(clicked, "ClickId", "ClickTime", delay),
+        within,
+    )
+    with state_store(impressions.sparkSession, UNBOUNDED_STATE):
+        return write_files(pairs, out, checkpoint, "parquet", trigger, "append")
+
+
+def topic_click_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks credited to impressions of the two days before, from both ad topics."""
+    base = run_dir(spark, "topic_click_credit")
+    shown = stream_table(spark, data_dir, "impression_messages")
+    clicked = stream_table(spark, data_dir, "click_messages")
+    drain(run_click_credit(shown, clicked, f"{base}/out", f"{base}/checkpoint", trigger=None))
+    return read_pairs(spark, f"{base}/out")
+
+
 def campaigner_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct impressions served and clicked within 15 minutes per campaigner."""
     return joins.campaigner_click_counts(

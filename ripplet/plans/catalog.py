@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "impression_click_watermark_join": ads.impression_click_watermark_join,
     "impression_click_interval_join": ads.impression_click_interval_join,
     "impression_click_left_join": ads.impression_click_left_join,
+    "topic_click_credit": ads.topic_click_credit,
     "campaigner_click_counts": ads.campaigner_click_counts,
     "campaigner_hourly_clicks": ads.campaigner_hourly_clicks,
     "weather_record_map": weather.weather_record_map,

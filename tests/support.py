@@ -13,7 +13,8 @@ import duckdb
 
 TABLES = (
     "invoices invoice_messages trade_messages sensor_lines users logins impressions "
-    "ad_clicks weather_events survey_responses text_lines"
+    "ad_clicks weather_events survey_responses text_lines "
+    "impression_messages click_messages"
 ).split()
 
 

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ripplet.operators import joins
-from ripplet.plans.ads import read_pairs, run_click_join
+from ripplet.plans.ads import read_pairs, run_click_credit, run_click_join
 from ripplet.plans.logins import current_users, run_login_upsert
 from ripplet.sources.files import stream_parquet
 from ripplet.streaming.run import drain
@@ -225,3 +225,26 @@ def test_join_with_rocksdb_state_gives_the_same_pairs(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
+
+
+def test_click_credit_survives_late_and_repeated_messages(spark, scratch):
+    # Made-up messages in three deliveries: a click before its impression, an impression
+    # almost eight hours late, repeats of both, a click after two days and one second,
+    # and values that cannot be used.
+    shown = '{"ImpressionId": "%s", "CreatedTime": "%s", "Campaigner": "Made-up"}'
+    clicked = '{"ImpressionId": "%s", "CreatedTime": "%s"}'
+    deliveries = [
+        ([shown % ("1", "2024-05-01 20:00:00")], [clicked % ("2", "2024-05-01 13:00:00"), clicked % ("9", "2024-05-01 20:00:00")]),
+        (
+            [shown % ("2", "2024-05-01 12:00:01"), shown % ("1", "2024-05-01 20:00:00"), '{"ImpressionId": "3"}', None],
+            [clicked % ("2", "2024-05-01 13:00:00"), clicked % ("1", "2024-05-03 20:00:00"), clicked[:20]],
+        ),
+        ([shown % ("4", "2024-05-03 20:00:00")], [clicked % ("1", "2024-05-03 20:00:01"), clicked % ("1", "2024-05-03 20:00:00")]),
+    ]
+    streams = [stream_parquet(spark, f"{scratch}/{side}/*", "value string") for side in ("shown", "clicked")]
+    for i, sides in enumerate(deliveries):
+        for name, values in zip(("shown", "clicked"), sides):
+            spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.parquet(f"{scratch}/{name}/part-{i}")
+        drain(run_click_credit(*streams, f"{scratch}/out", f"{scratch}/cp", trigger=None))
+    got = sorted((r.ImpressionId, str(r.ClickTime)) for r in read_pairs(spark, f"{scratch}/out").collect())
+    assert got == [("1", "2024-05-03 20:00:00"), ("2", "2024-05-01 13:00:00")]
