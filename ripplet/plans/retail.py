@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,12 @@ from ripplet.functions.time import timestamp_from_millis
 from ripplet.operators import retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
-from ripplet.streaming.run import drain, fan_out, state_store
+from ripplet.streaming.run import drain, drain_counting_late, fan_out, state_store
 from ripplet.streaming.sinks import read_current, write_files, write_versions
 from ripplet.streaming.topics import Topic
 
+log = logging.getLogger(__name__)
+
 # Fields of a loyalty notification, in message order.
 NOTIFICATION_FIELDS = ("InvoiceNumber", "CustomerCardNo", "TotalAmount", "EarnedLoyaltyPoints")
 # Fields of the short loyalty message, which leaves the invoice number to the key.
@@ -339,7 +343,20 @@ def store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     envelope = stream_table(spark, data_dir, "invoice_messages")
     drain(publish_unique_invoices(envelope, f"{base}/unique", f"{base}/checkpoint-unique", None))
     unique = spark.readStream.schema(schemas.INVOICE).parquet(f"{base}/unique")
-    sales = hourly_store_sales(unique)
-    drain(write_versions(sales, f"{base}/sales", f"{base}/checkpoint-sales", "update", None,
-                         keys=["StoreID", "start"]))
+    keep_hourly_sales(unique, f"{base}/sales", f"{base}/checkpoint-sales")
     return read_current(spark, f"{base}/sales", ["StoreID", "start"])
+
+
+def keep_hourly_sales(unique: DataFrame, out: str, checkpoint: str, delay: str = SALES_DELAY) -> int:
+    """Bring the hourly sales at ``out`` up to date with the stream of unique invoices.
+
+    Returns how many store hours of a micro-batch came later than ``delay`` and so are
+    missing from the totals, and logs a warning if there are any."""
+    sales = hourly_store_sales(unique, delay)
+    dropped = drain_counting_late(
+        unique.sparkSession,
+        lambda: write_versions(sales, out, checkpoint, "update", None, keys=["StoreID", "start"]),
+    )
+    if dropped:
+        log.warning("hourly sales lack %d store hours that came more than %s late", dropped, delay)
+    return dropped

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet.operators import trading
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import LateRowCounter, drain, idle_batches
+from ripplet.streaming.run import drain, drain_counting_late, idle_batches
 from ripplet.streaming.sinks import (
     read_current,
     register_result_table,
@@ -130,15 +130,9 @@ def window_totals_with_drops(
     """Run the window totals over ``envelope`` and report the rows dropped
     behind the watermark, as the stream's stateful operator counted them in
     every micro-batch."""
-    counter = LateRowCounter()
-    spark.streams.addListener(counter)
-    try:
-        query = drain(
-            run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", trigger)
-        )
-        dropped = counter.count(query)
-    finally:
-        spark.streams.removeListener(counter)
+    dropped = drain_counting_late(
+        spark, lambda: run_window_totals(envelope, f"{base}/out", f"{base}/checkpoint", "update", trigger)
+    )
     return read_window_totals(spark, f"{base}/out"), dropped
 
 

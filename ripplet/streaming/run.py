@@ -110,6 +110,17 @@ class LateRowCounter(StreamingQueryListener):
         return self.dropped.get(str(query.id), 0)
 
 
+def drain_counting_late(spark: SparkSession, start: Callable[[], StreamingQuery]) -> int:
+    """Drain the query that ``start`` begins and return how many rows its stateful
+    operators dropped behind the watermark, over all micro-batches."""
+    counter = LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        return counter.count(drain(start()))
+    finally:
+        spark.streams.removeListener(counter)
+
+
 # Session setting that lets a query run a batch without new input, only to
 # advance its watermark and evict state.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"

@@ -8,8 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from ripplet import schemas
+from ripplet.functions.messages import decode_json
 from ripplet.plans.retail import (
     hourly_store_sales,
+    keep_hourly_sales,
     keep_rewards,
     publish_flat_lines,
     publish_unique_invoices,
@@ -106,3 +108,18 @@ def test_late_and_undated_invoices_count_once(spark, scratch):
     assert sorted(r.InvoiceNumber for r in unique.collect()) == ["1", "2", "3", "4"]
     sales = read_current(spark, f"{scratch}/sales", ["StoreID", "start"]).collect()
     assert sorted(r.start.day for r in sales if r.start) == [3, 5, 5]
+
+
+def test_sales_beyond_the_delay_are_counted_as_missing(spark, scratch, caplog):
+    """Made-up invoices: the last one is eight days older than the newest."""
+    hour = 3_600_000
+    stream = spark.readStream.schema(schemas.INVOICE).parquet(f"{scratch}/unique/*")
+    missing = []
+    for i, hours in enumerate([300, 301, 300 - 8 * 24]):
+        row = json.dumps({"InvoiceNumber": str(i), "CreatedTime": hours * hour, "StoreID": "S1", "TotalAmount": 2.0})
+        decoded = decode_json(spark.createDataFrame([(row,)], "value string"), "value", schemas.INVOICE)
+        decoded.write.parquet(f"{scratch}/unique/part-{i}")
+        missing.append(keep_hourly_sales(stream, f"{scratch}/sales", f"{scratch}/cp"))
+    assert missing == [0, 0, 1]
+    assert "lack 1 store hours" in caplog.text
+    assert read_current(spark, f"{scratch}/sales", ["StoreID", "start"]).count() == 2
