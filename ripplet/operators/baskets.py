@@ -138,21 +138,18 @@ def store_top_items(invoices: DataFrame, best: int = 10) -> DataFrame:
     return ranked.select("StoreID", "rank", "ItemCode", "sales", "quantity")
 
 
-def card_recommendations(invoices: DataFrame, best: int = 5, ties: int = 50) -> DataFrame:
+def card_recommendations(invoices: DataFrame, best: int = 5) -> DataFrame:
     """The ``best`` items that each loyalty card has not bought yet and is likely to.
 
-    Items are tied by the cosine of the baskets that hold them, and each keeps its
-    ``ties`` closest.  An item's score for a card is the sum of its ties to what the
-    card has bought; ``rank`` runs from 1, equal scores in order of item code.  Cards
-    whose items have no ties get no row.
+    Items are tied by the cosine of the baskets that hold them.  An item's score for a
+    card is the sum of its ties to everything the card has bought; ``rank`` runs from 1,
+    equal scores in order of item code.  Cards whose items have no ties get no row.
     """
     cosine = F.sqrt(F.col("confidence_ab") * F.col("confidence_ba")).alias("tie")
     pairs = item_pairs(invoices)
     both = pairs.select(F.col("item_a").alias("bought"), F.col("item_b").alias("ItemCode"), cosine).unionAll(
         pairs.select("item_b", "item_a", cosine)
     )
-    closest = Window.partitionBy("bought").orderBy(F.desc("tie"), "ItemCode")
-    both = both.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= ties).drop("place")
     bought = (
         invoices.where("CustomerCardNo is not null")
         .select("CustomerCardNo", F.explode(_items(F.col("InvoiceLineItems"))).alias("bought"))

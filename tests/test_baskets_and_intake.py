@@ -38,6 +38,14 @@ def test_recommends_what_goes_with_past_purchases(spark):
     assert {(r.CustomerCardNo, r["rank"], r.ItemCode) for r in got} == {("a", 1, "butter"), ("b", 1, "nails")}
 
 
+def test_weak_ties_to_all_past_purchases_add_up(spark):
+    strong = [(None, 1, 1.0, [bought, f"{bought}{i}"]) for bought in ("p", "q") for i in range(50)]
+    weak = [(None, 1, 1.0, [bought, "w"]) for bought in ("p", "q")]
+    table = invoices(spark, [*strong, *weak, ("a", 1, 1.0, ["p"]), ("a", 1, 1.0, ["q"])])
+    first = baskets.card_recommendations(table).where("rank = 1").collect()
+    assert [(r.CustomerCardNo, r.ItemCode, r.score) for r in first] == [("a", "w", pytest.approx(2 / (52 * 2) ** 0.5))]
+
+
 def test_reasons_against_messages(spark):
     good = {"InvoiceNumber": "1", "CreatedTime": 5, "TotalAmount": 3.01, "InvoiceLineItems": [{"TotalValue": 1.0}, {"TotalValue": 2.0}]}
     text = json.dumps(good)
