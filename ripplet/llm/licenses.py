@@ -2,37 +2,58 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplet.llm.passages import find_passages
+from ripplet.llm.passages import find_passages, find_phrases
 
 #: Standard wording of public licence notices, by SPDX-style name.
 NOTICES = [
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Names and whole texts of licences, from the files in ``license_texts``."""
+    folder = files("ripplet.llm") / "license_texts"
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+
+
 def find_licenses(docs: DataFrame, notices: DataFrame, containment: float = 0.8) -> DataFrame:
     """Licences that each document states, wherever in its text.
 
     ``notices`` has ``license`` and ``text``; a licence may have several.  Gives one row
     per document and licence: ``doc_id``, ``license``, the best ``containment`` of a
-    notice's five-word shingles, and how many ``notices`` were found.  See
-    ``find_passages`` for how notices are found and for odd rows.
+    notice's five-word shingles, and how many ``notices`` were found.  A notice of fewer
+    words must be there whole.  If a licence's name ends in a version that its notice
+    mentions, the document must mention it too.  See ``find_passages`` for how notices
+    are found and for odd rows.
     """
-    texts = notices.select(F.struct("license", "text").alias("item"), "text")
-    found = find_passages(docs, texts, containment)
+    version = F.regexp_extract("license", r"-(\d+(\.\d+)*)$", 1).alias("version")
+    texts = notices.select(F.struct("license", F.sha2("text", 256).alias("text")).alias("item"), "text", version)
+    found = find_passages(docs, texts, containment).unionByName(find_phrases(docs, texts))
     return found.groupBy("doc_id", F.col("item.license").alias("license")).agg(
         F.max("containment").alias("containment"), F.count("*").alias("notices")
     )

@@ -59,24 +59,62 @@ def _signature(shingles: Column, bands: int) -> Column:
 def _reference_sets(texts: DataFrame) -> DataFrame:
     """``item`` and the shingles of each reference text, with its size class: the least
     power of two that is not below its count of different shingles."""
-    words = texts.where("item is not null").select("item", _words(F.col("text")).alias("words"))
+    words = texts.where("item is not null").withColumn("words", _words(F.col("text")))
     places = F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)
     sets = words.where(F.size("words") >= SHINGLE_WORDS).select(
         "item",
         F.array_distinct(_shingle_hashes(F.col("words"))).alias("hashes"),
         F.array_distinct(F.transform(places, lambda i: _shingle(F.col("words"), i))).alias("shingles"),
+        *(["version"] if "version" in texts.columns else []),
     )
+    if "version" in texts.columns:
+        sets = sets.withColumn("needed", _version_shingles(F.col("shingles"), F.col("version")))
     return sets.withColumn("class", F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes")))).cast("int"))
 
 
+def _version_shingles(shingles: Column, version: Column) -> Column:
+    """The shingles around the first mention of ``version``, such as 2.0, which may also be
+    written 2; none if it is not mentioned."""
+    number = F.translate(version, ".", " ")
+
+    def around(number: Column) -> Column:
+        holds = lambda s: F.contains(F.concat(F.lit(" "), s, F.lit(" ")), F.concat(F.lit(" "), number, F.lit(" ")))
+        first = F.array_position(F.transform(shingles, holds), True)
+        return F.filter(F.slice(shingles, F.greatest(F.lit(1), first).cast("int"), SHINGLE_WORDS), holds)
+
+    full = around(number)
+    found = F.when(F.size(full) > 0, full).otherwise(around(F.regexp_replace(number, " 0$", "")))
+    return F.when(version != "", found).otherwise(F.array().cast("array<string>"))
+
+
+def find_phrases(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Reference texts of one to four words that a document holds word for word.
+
+    They are too short for ``find_passages``; arguments and results are the same, with
+    the whole phrase as its only shingle.  There may be some hundred phrases.
+    """
+    spaced = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
+    words = texts.where("item is not null").select("item", _words(F.col("text")).alias("words"))
+    short = words.where((F.size("words") > 0) & (F.size("words") < SHINGLE_WORDS))
+    listed = short.select(F.struct("item", spaced(F.array_join("words", " ")).alias("phrase")).alias("of")).distinct()
+    text = F.regexp_replace(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}]+", " ")
+    # explode keeps the text from being computed again for every phrase.
+    spelled = docs.select(F.col("doc_id").cast("long"), F.explode(F.array(spaced(text))).alias("words"))
+    held = F.filter("phrases", lambda t: F.contains(F.col("words"), t["phrase"]))
+    every = F.broadcast(listed.agg(F.collect_list("of").alias("phrases")))
+    found = spelled.crossJoin(every).select("doc_id", F.explode(held).alias("of")).select("doc_id", "of.item").distinct()
+    return found.select("*", F.lit(1).alias("shared"), F.lit(1).alias("total"), F.lit(1.0).alias("containment"))
+
+
 def find_passages(docs: DataFrame, texts: DataFrame, containment: float = 0.8) -> DataFrame:
     """Reference texts of which a document holds at least ``containment`` of the
     different five-word shingles, anywhere in its whole text.
 
     ``texts`` has ``item`` and ``text``.  Gives one row per document and text found:
     ``doc_id``, ``item``, ``shared`` and ``total`` shingles and their ratio ``containment``.
-    Case, punctuation and white space do not count.  Texts of fewer than five words are
-    never found, nor are null texts.  Repeated rows give one result; documents without
+    With a ``version`` column, a document must also hold the words around the text's first
+    mention of that version.  Case, punctuation and white space do not count.  Texts of
+    fewer than five words are never found (see ``find_phrases``), nor are null texts.  Repeated rows give one result; documents without
     an id give results with a null ``doc_id``.
 
     Reference texts are partitioned by size.  For each size class, documents are cut
@@ -108,6 +146,8 @@ def find_passages(docs: DataFrame, texts: DataFrame, containment: float = 0.8) -
     # At most one class for each power of two.
     classes = [row["class"] for row in sets.select("class").distinct().collect()]
     windows = suspects.select("row_order", "hashes", "places", F.explode(F.array(*map(F.lit, classes)).cast("array<int>")).alias("class"))
+    # A text has more than half its class in shingles, so fewer hits cannot hold it.
+    windows = windows.where(F.size("places") >= F.col("class") * (containment / 2))
     stride = F.greatest(F.lit(1), F.floor(F.col("class") / 2)).cast("int")
     windows = windows.withColumn("stride", stride).select(
         "row_order",
@@ -122,9 +162,11 @@ def find_passages(docs: DataFrame, texts: DataFrame, containment: float = 0.8) -
     candidates = signed.join(listed, ["class", "of"]).select("row_order", "item").distinct()
 
     shared = F.size(F.array_intersect("found", "shingles"))
+    needed = F.size(F.array_except("needed", "found")) == 0 if "needed" in sets.columns else F.lit(True)
     pairs = (
         candidates.join(suspects.select("row_order", "doc_id", F.col("shingles").alias("found")), "row_order")
-        .join(sets.select("item", "shingles"), "item")
+        .join(sets.drop("hashes", "class"), "item")
+        .where(needed)
         .select("doc_id", "item", shared.alias("shared"), F.size("shingles").alias("total"))
         .where(F.col("shared") >= containment * F.col("total"))
     )

@@ -190,6 +190,21 @@ def test_licenses(spark):
     assert [tuple(r) for r in got] == [(1, "MIT", 1.0, 1)]
 
 
+def test_short_notices_versions_and_whole_licenses(spark):
+    whole = dict(licenses.full_texts())
+    given = [  # made-up documents around real licence wording
+        ("x ALL rights\nreserved", {"All-Rights-Reserved"}),
+        ("overall rights reserved", set()),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", set()),
+        *((words(3, 30) + " " + whole[name], {name}) for name in ("GPL-2.0", "LGPL-2.1", "LGPL-2.0", "GFDL-1.2")),
+    ]
+    notices = spark.createDataFrame(licenses.NOTICES + licenses.full_texts(), "license string, text string")
+    rows = licenses.find_licenses(docs_of(spark, [(i, t, "a") for i, (t, _) in enumerate(given)]), notices).collect()
+    assert [{r["license"] for r in rows if r["doc_id"] == i} for i in range(len(given))] == [want for _, want in given]
+
+
 def test_token_files(spark, scratch):
     """Texts come back from their ids, whole and in order."""
     texts = ["it's 1's \x1c²5", "", words(8, 3000), "<|endoftext|> ñ 中文\n\n x", None]
