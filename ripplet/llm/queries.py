@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplet.llm import exact, licenses, mixing, passages, pii, quality, sharding, simhash, tokens, urls
+from ripplet.llm import exact, languages, licenses, mixing, passages, pii, quality, sharding, simhash, tokens, urls
 from ripplet.sources.files import read_table
 
 #: Host, path and verdict of the listed URLs.
@@ -25,6 +25,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -83,3 +88,9 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mixture with flattened source weights."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.mixture_order(docs, mixing.flattened_weights(docs))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return languages.predict_languages(docs, languages.fit_languages(docs, piece_model_path()))
