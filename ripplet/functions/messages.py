@@ -9,6 +9,7 @@ Decoding and encoding are Spark's own JSON expressions; the binary-record
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Field that marks the end of a decoded array.  It is random, so no message can hold it.
+_END = uuid.uuid4().hex
+
+
 def _struct(schema: str | T.StructType) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -35,8 +40,9 @@ def decode_json(
     empty, truncated or otherwise malformed document gives null in every
     decoded column, and so does text that holds more than one document.  Each
     document is parsed once, as the first element of an array that ends in a
-    null: the parser rejects an array as a whole, where it would keep the fields
-    that it read before a break in a single record.  ``readable`` names a column
+    marker: the parser rejects an array as a whole, where it would keep the fields
+    that it read before a break in a single record.  A value that closes the array
+    itself hides the marker and is rejected too.  ``readable`` names a column
     that tells whether the value was one complete JSON object.
     """
     st = _struct(schema)
@@ -45,10 +51,12 @@ def decode_json(
     parsed = df.select(
         *kept,
         F.from_json(
-            F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(st), {"allowSingleQuotes": "false"}
+            F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')),
+            T.ArrayType(T.StructType([*st.fields, T.StructField(_END, T.IntegerType())])),
+            {"allowSingleQuotes": "false"},
         ).alias("__parsed"),
     )
-    alone = (F.size("__parsed") == 2) & F.get("__parsed", F.lit(1)).isNull()
+    alone = (F.size("__parsed") == 2) & F.get("__parsed", F.lit(1))[_END].isNotNull()
     one = F.when(alone, F.get("__parsed", F.lit(0)))
     names = [c for c in parsed.columns if c != "__parsed"]
     flag = [one.isNotNull().alias(readable)] if readable else []

@@ -59,6 +59,7 @@ def test_short_loyalty_messages(spark, folder):
 def test_malformed_messages_are_null_as_a_whole(spark):
     good = '{"InvoiceNumber": "1", "CreatedTime": 5}'
     broken = [good + " x", good + "}", good + good, f"{good}, {good}", good[:-1], good.replace('"', "'"), "", "7", None]
+    broken += [f"{good},null] trailing", f"{good}]", f'{good},{{"x":1}}] x']
     values = [good, f" {good} ", good.replace("5", '"five"'), *broken]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     got = from_messages(rows, "InvoiceNumber string, CreatedTime bigint", keep=["i"]).collect()
