@@ -121,34 +121,54 @@ def drain_counting_late(spark: SparkSession, start: Callable[[], StreamingQuery]
         spark.streams.removeListener(counter)
 
 
-# Session setting that lets a query run a batch without new input, only to
-# advance its watermark and evict state.
-IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-
 @contextlib.contextmanager
-def idle_batches(spark: SparkSession, enabled: bool = True):
-    """Start queries inside this block with idle (no-data) batches on or off.
+def _setting(spark: SparkSession, key: str, value: str | None):
+    """Start queries inside this block with a session setting; ``None`` leaves it as it is.
 
-    A query copies the session settings when it starts, so the setting is
-    restored right after.  Turning idle batches off keeps a stopped and
-    restarted query's watermark where an uninterrupted run would have it:
-    the next run's first batch then drops exactly the rows an uninterrupted
-    run would drop.  Append-mode output that waits for the watermark needs
-    idle batches on.
-    """
-    if enabled:
+    A query copies the session settings when it starts, so the setting is restored
+    right after."""
+    if value is None:
         yield
         return
-    previous = spark.conf.get(IDLE_BATCHES, None)
-    spark.conf.set(IDLE_BATCHES, "false")
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         if previous is None:
-            spark.conf.unset(IDLE_BATCHES)
+            spark.conf.unset(key)
         else:
-            spark.conf.set(IDLE_BATCHES, previous)
+            spark.conf.set(key, previous)
+
+
+# Session setting that lets a query run a batch without new input, only to
+# advance its watermark and evict state.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def idle_batches(spark: SparkSession, enabled: bool = True):
+    """Start queries inside this block with idle (no-data) batches on or off.
+
+    Turning idle batches off keeps a stopped and restarted query's watermark where an
+    uninterrupted run would have it: the next run's first batch then drops exactly the
+    rows an uninterrupted run would drop.  Append-mode output that waits for the
+    watermark needs idle batches on.
+    """
+    return _setting(spark, IDLE_BATCHES, None if enabled else "false")
+
+
+# Session setting that allows a stateful operator after another one.
+OPERATOR_CHAINS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def newest_watermark(spark: SparkSession, enabled: bool = True):
+    """Start queries inside this block that judge rows late by the newest watermark.
+
+    By default Spark drops rows by the watermark of the batch before, so that rows
+    which one stateful operator emits are not late for the next.  A query with a single
+    such operator does not need that.
+    """
+    return _setting(spark, OPERATOR_CHAINS, "false" if enabled else None)
 
 
 def fan_out(
@@ -182,7 +202,6 @@ ROCKSDB_STATE = (
 )
 
 
-@contextlib.contextmanager
 def state_store(spark: SparkSession, provider: str | None):
     """Start queries inside this block with the given state store provider
     (``"rocksdb"`` or a provider class; ``None`` keeps the session's).
@@ -192,16 +211,4 @@ def state_store(spark: SparkSession, provider: str | None):
     local disk and off the heap.  A query keeps the provider it first started
     with, so choose it before the first start of a checkpoint.
     """
-    if provider is None:
-        yield
-        return
-    cls = ROCKSDB_STATE if provider == "rocksdb" else provider
-    previous = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, cls)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, previous)
+    return _setting(spark, STATE_STORE, ROCKSDB_STATE if provider == "rocksdb" else provider)

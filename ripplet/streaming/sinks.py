@@ -5,7 +5,8 @@
 * :func:`write_batches` hands each micro-batch, cached once, to several writers;
 * :func:`write_versions` keeps each key's current row: update output as one
   folder per batch, so that a replayed batch changes nothing, and complete
-  output as whole versions that readers see only when they are finished;
+  output as whole versions that readers see only when they are finished.  Batches take
+  turns in a fixed number of folders, also over restarts;
 * :func:`register_result_table` exposes such output as a named SQL view.
 
 Result tables live in files on shared storage, never in driver memory.
@@ -13,7 +14,6 @@ Result tables live in files on shared storage, never in driver memory.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,81 +121,61 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> BatchWriter:
     return write
 
 
-VERSION_COLUMN = "version"
-# Complete results kept for readers that are still busy with them.
+SLOT = "slot"
+# Sub-folders with the compacted copies of a result, and with a mark for each finished
+# one.  Spark skips names that start with an underscore when it lists a folder.
+COMPACTED = "_compacted"
+FINISHED = "_finished"
+# The slot of the empty result that a table starts with.  It sorts first, so Spark takes
+# the schema from its file, which no batch replaces.
+SEED = "0"
+# Complete results kept for readers that are still busy with them, and compacted copies.
 VERSIONS_KEPT = 10
+COPIES_KEPT = 3
+# Most batches that can follow a compacted copy before the next one.
+MOST_BATCHES = 10_000
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Spark's file system for ``path``, and the path as its own type."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
-def _finished(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the folders ``<path>/<column>=<value>`` that were written to the end."""
-    fs, at = _file_system(spark, path)
-    if not fs.exists(at):
-        return []
-    names = [f.getPath().getName() for f in fs.listStatus(at)]
-    ours = [n for n in names if n.startswith(f"{column}=")]
-    done = [n for n in ours if fs.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1])]
-    return [n.split("=", 1)[1] for n in done]
-
+def _take_turn(rows: DataFrame, path: str, batch_id: int, turn: str) -> None:
+    """Write ``<path>/slot=<turn>/batch_id=<id>`` in place of what the slot held."""
+    numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    numbered.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{SLOT}={turn}")
 
-class Superseded:
-    """Folders written by this run, removed once newer ones have taken their place."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark, self.written = spark, []
+def write_whole(rows: DataFrame, path: str, batch_id: int, turn: str) -> None:
+    """Write a result that counts once it is finished.  One that is finished already, by a
+    batch that is now repeated, stays as it is for its readers."""
+    spark = rows.sparkSession
+    marks = f"{path}/{FINISHED}"
+    fs, mark = file_system(spark, f"{marks}/{SLOT}={turn}/{BATCH_COLUMN}={batch_id}")
+    if not fs.exists(mark):
+        _take_turn(rows, path, batch_id, turn)
+        _take_turn(spark.range(0, 1, 1, 1), marks, batch_id, turn)
 
-    def add(self, batch_id: int, folder: str) -> None:
-        self.written.append((batch_id, folder))
 
-    def remove(self, upto: int) -> None:
-        """Remove what was added for batches up to ``upto``."""
-        for batch_id, folder in self.written:
-            if batch_id <= upto:
-                fs, at = _file_system(self.spark, folder)
-                fs.delete(at, True)
-        self.written = [w for w in self.written if w[0] > upto]
+def newest_whole(spark: SparkSession, path: str, before: float = float("inf")) -> int | None:
+    """The batch of the newest finished result under ``path``, if there is one."""
+    fs, marks = file_system(spark, f"{path}/{FINISHED}/*/{BATCH_COLUMN}=*")
+    names = [f.getPath().getName() for f in fs.globStatus(marks) or []]
+    return max((n for n in (int(name.split("=")[1]) for name in names) if n < before), default=None)
 
 
 def _create_empty(df: DataFrame, path: str, mode: str) -> None:
-    """Write an empty version (batch -1) with the stream's schema, unless the
-    result already exists, so readers and SQL views work before the first
-    micro-batch lands."""
+    """Write an empty result (batch -1) with the stream's schema, unless there is a result
+    already, so readers and SQL views work before the first micro-batch lands."""
     spark = df.sparkSession
     empty = spark.createDataFrame([], df.schema)
-    if mode == "complete":
-        if not _finished(spark, path, VERSION_COLUMN):
-            empty.write.parquet(_version(path, -1))
-    else:
-        empty.write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
-        empty.write.mode("ignore").parquet(f"{path}/{COMPACTED}/{UPTO_COLUMN}=-1")
-
-
-def _version(path: str, batch_id: int) -> str:
-    """A new folder for a batch's whole result; names sort by batch."""
-    return f"{path}/{VERSION_COLUMN}={batch_id + 1:012d}-{uuid.uuid4().hex}"
-
-
-def _version_writer(spark: SparkSession, path: str) -> BatchWriter:
-    old = Superseded(spark)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = _version(path, batch_id)
-        batch.write.parquet(folder)
-        old.add(batch_id, folder)
-        old.remove(batch_id - VERSIONS_KEPT)
-
-    return write
-
-
-# Sub-folder holding compacted copies of a versioned result; names starting
-# with an underscore are skipped when Spark lists the batch folders.
-COMPACTED = "_compacted"
-UPTO_COLUMN = "upto"
+    empty.write.mode("ignore").parquet(f"{path}/{SLOT}={SEED}/{BATCH_COLUMN}=-1")
+    whole = path if mode == "complete" else f"{path}/{COMPACTED}"
+    if whole != path:
+        empty.write.mode("ignore").parquet(f"{whole}/{SLOT}={SEED}/{BATCH_COLUMN}=-1")
+    spark.range(0, 1, 1, 1).write.mode("ignore").parquet(f"{whole}/{FINISHED}/{SLOT}={SEED}/{BATCH_COLUMN}=-1")
 
 
 def write_versions(
@@ -206,48 +186,47 @@ def write_versions(
     trigger: str | None = None,
     name: str | None = None,
     keys: Sequence[str] | None = None,
-    compact_every: int | None = 100,
+    compact_every: int = 100,
+    versions_kept: int = VERSIONS_KEPT,
 ) -> StreamingQuery:
     """Store update- or complete-mode output for readers.
 
     Update output is kept as one folder per micro-batch.  With ``keys``,
     every ``compact_every`` batches the current rows are also written to
-    ``<path>/_compacted/upto=<id>``, so a reader combines one compacted copy
+    ``<path>/_compacted``, so a reader combines one compacted copy
     with at most ``compact_every`` batch folders however long the stream
-    runs.  What a copy supersedes is removed when the next copy is made.
+    runs.  A batch takes the folder of one that a copy has long superseded, also after a
+    restart, so there are at most twice ``compact_every`` of them.
 
-    Complete output is the whole result every batch.  Each goes to a folder of
-    its own, readers take the newest that is finished, and the latest
-    ``VERSIONS_KEPT`` stay for readers that have already started.
-
-    A run removes only folders that it wrote itself; the last ones from before a
-    restart stay.
+    Complete output is the whole result every batch.  Readers take the newest that is
+    finished, and the latest ``versions_kept`` stay for readers that have already started:
+    raise it for reads that take longer than so many batches.
     """
     _create_empty(df, path, mode)
     spark = df.sparkSession
     if mode == "complete":
-        return write_batches(df, [_version_writer(spark, path)], checkpoint, mode, trigger, name)
-    if not (keys and compact_every):
+        whole = lambda batch, batch_id: write_whole(batch, path, batch_id, f"{versions_kept}-{batch_id % versions_kept}")
+        return write_batches(df, [whole], checkpoint, mode, trigger, name)
+    if not keys:
         return write_batches(df, [batch_folder_writer(path)], checkpoint, mode, trigger, name)
     current = lambda upto: read_current(spark, path, keys, upto=upto, compacting=True)
-    return write_batches(df, [compacting_writer(spark, path, current, compact_every)], checkpoint, mode, trigger, name)
+    return write_batches(df, [compacting_writer(path, current, compact_every)], checkpoint, mode, trigger, name)
+
 
+def compacting_writer(path: str, current: Callable[[int], DataFrame], every: int) -> BatchWriter:
+    """A batch writer that stores ``current(batch_id)`` as a compacted copy every ``every``
+    batches, and lets batches take turns in twice as many folders.
 
-def compacting_writer(spark: SparkSession, path: str, current: Callable[[int], DataFrame], every: int) -> BatchWriter:
-    """A batch folder writer that stores ``current(batch_id)`` as a compacted copy every
-    ``every`` batches, and then removes what the copy before it superseded."""
-    write_folder = batch_folder_writer(path)
-    old = Superseded(spark)
+    The number of folders is part of their names, so that a run with another setting does
+    not take one that is still needed."""
+    if every > MOST_BATCHES:
+        raise ValueError(f"a compacted copy is needed every {MOST_BATCHES} batches at least")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_folder(batch, batch_id)
-        old.add(batch_id, f"{path}/{BATCH_COLUMN}={batch_id}")
+        _take_turn(batch, path, batch_id, f"{2 * every}-{batch_id % (2 * every)}")
         if batch_id > 0 and batch_id % every == 0:
-            copy = f"{path}/{COMPACTED}/{UPTO_COLUMN}={batch_id}"
-            current(batch_id).write.mode("overwrite").parquet(copy)
-            old.remove(batch_id - every)
-            # This copy is superseded by the next, and removed by the one after that.
-            old.add(batch_id + 1, copy)
+            turn = f"{every}-{batch_id // every % COPIES_KEPT}"
+            write_whole(current(batch_id), f"{path}/{COMPACTED}", batch_id, turn)
 
     return write
 
@@ -256,13 +235,12 @@ def latest_compacted(spark: SparkSession, path: str, upto: int | None, strict: b
     """The newest compacted copy at or before ``upto`` (before it, when
     ``strict``) as (rows, its batch).  Compaction reads strictly older
     copies, so a replayed batch never reads the folder it rewrites."""
-    copies = [int(c) for c in _finished(spark, f"{path}/{COMPACTED}", UPTO_COLUMN)]
-    if upto is not None:
-        copies = [c for c in copies if (c < upto if strict else c <= upto)]
-    if not copies:
+    copies = f"{path}/{COMPACTED}"
+    before = float("inf") if upto is None else upto if strict else upto + 1
+    newest = newest_whole(spark, copies, before)
+    if newest is None:
         return None, None
-    newest = max(copies)
-    return spark.read.parquet(f"{path}/{COMPACTED}/{UPTO_COLUMN}={newest}"), newest
+    return spark.read.parquet(copies).where(F.col(BATCH_COLUMN) == newest).drop(SLOT, BATCH_COLUMN), newest
 
 
 def read_current(
@@ -285,13 +263,14 @@ def read_current(
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    whole = _finished(spark, path, VERSION_COLUMN)
-    if whole:
-        return reader.parquet(f"{path}/{VERSION_COLUMN}={max(whole)}")
+    whole = newest_whole(spark, path)
     versions = reader.parquet(path)
+    data_cols = [c for c in versions.columns if c not in (SLOT, BATCH_COLUMN)]
+    if whole is not None:
+        return versions.where(F.col(BATCH_COLUMN) == whole).select(*data_cols)
     if upto is not None:
         versions = versions.where(F.col(BATCH_COLUMN) <= upto)
-    data_cols = [c for c in versions.columns if c != BATCH_COLUMN]
+    versions = versions.select(*data_cols, BATCH_COLUMN)
     if keys:
         base, since = latest_compacted(spark, path, upto, strict=compacting)
         if base is not None:
@@ -318,32 +297,35 @@ def register_result_table(
 
     The view is SQL text over the folder, so every query of it lists the
     folder again and sees the batches written so far while the stream runs.
-    It picks rows as :func:`read_current` does, with the stored schema.  Over
-    complete output the view is the newest version at the time of the call.
+    It picks rows as :func:`read_current` does, with the stored schema.
     """
-    if _finished(spark, path, VERSION_COLUMN):
-        read_current(spark, path, keys).createOrReplaceTempView(name)
-        return spark.table(name)
     stored = spark.read.parquet(path).columns
-    cols = [c for c in stored if c != BATCH_COLUMN]
+    cols = [c for c in stored if c not in (SLOT, BATCH_COLUMN)]
     q = lambda c: f"`{c}`"
+    listed = ", ".join(map(q, cols))
     source = f"parquet.`{path}`"
-    if not keys:
+    # The marks are listed first, so each result they name is there when the results are.
+    # Spark reads only the folders that a join with so few rows finds, and not those that
+    # batches are replacing; it looks for a filter on the side with few rows to do so.
+    # An old mark that is replaced meanwhile is not missed.
+    newest = "SELECT max({0}) AS u FROM parquet.`{1}/{2}` WITH ('ignoreMissingFiles' = 'true') WHERE {0} >= -1"
+    if newest_whole(spark, path) is not None:
+        marked = newest.format(BATCH_COLUMN, path, FINISHED)
+        text = f"SELECT {listed} FROM ({marked}) m JOIN {source} ON {BATCH_COLUMN} = u"
+    elif not keys:
         text = (
             f"WITH v AS (SELECT * FROM {source}) "
-            f"SELECT {', '.join(map(q, cols))} FROM v "
+            f"SELECT {listed} FROM v "
             f"WHERE {BATCH_COLUMN} = (SELECT max({BATCH_COLUMN}) FROM v)"
         )
     else:
         values = [c for c in cols if c not in keys]
-        compacted = f"parquet.`{path}/{COMPACTED}`"
+        copies = f"{path}/{COMPACTED}"
         text = (
-            f"WITH c AS (SELECT * FROM {compacted}), "
-            f"m AS (SELECT coalesce(max({UPTO_COLUMN}), -1) AS u FROM c), "
-            f"v AS (SELECT {', '.join(map(q, cols))}, {BATCH_COLUMN} FROM {source} "
-            f"WHERE {BATCH_COLUMN} > (SELECT u FROM m) "
-            f"UNION ALL SELECT {', '.join(map(q, cols))}, {UPTO_COLUMN} AS {BATCH_COLUMN} FROM c "
-            f"WHERE {UPTO_COLUMN} = (SELECT u FROM m)) "
+            f"WITH m AS ({newest.format(BATCH_COLUMN, copies, FINISHED)}), "
+            f"b AS (SELECT explode(sequence(u + 1, u + {MOST_BATCHES})) AS n FROM m), "
+            f"v AS (SELECT {listed}, {BATCH_COLUMN} FROM b JOIN {source} ON {BATCH_COLUMN} = n "
+            f"UNION ALL SELECT {listed}, {BATCH_COLUMN} FROM m JOIN parquet.`{copies}` ON {BATCH_COLUMN} = u) "
             f"SELECT {', '.join(q(c) if c in keys else f'r.{q(c)}' for c in cols)} FROM ("
             f"SELECT {', '.join(map(q, keys))}, "
             f"max_by(struct({', '.join(map(q, values))}), {BATCH_COLUMN}) AS r "
