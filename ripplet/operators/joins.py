@@ -21,6 +21,8 @@ LATE_DELAY = "30 minutes"
 # longer, and messages may be held up for hours before they reach their topic.
 CREDIT_WINDOW = "2 days"
 MESSAGE_DELAY = "8 hours"
+# Stand for missing ids where events are joined; they match nothing.
+NO_IMPRESSION, NO_CLICK = "\0impression", "\0click"
 
 
 def parse_logins(logins: DataFrame) -> DataFrame:
@@ -139,11 +141,13 @@ def correlate(
     :func:`click_events`; the result is
     ``(ImpressionId, Campaigner, ImpressionTime, ClickTime)``.
     """
-    if delay and impressions.isStreaming:
+    cond = F.col("ImpressionId") == F.col("ClickId")
+    if delay and impressions.isStreaming and clicks.isStreaming:
         impressions = impressions.withWatermark("ImpressionTime", delay)
-    if delay and clicks.isStreaming:
         clicks = clicks.withWatermark("ClickTime", delay)
-    cond = F.col("ImpressionId") == F.col("ClickId")
+        # Keys without nulls: Spark would drop those before it looks at their times, and
+        # events without an id also move the watermark.
+        cond = F.coalesce("ImpressionId", F.lit(NO_IMPRESSION)) == F.coalesce("ClickId", F.lit(NO_CLICK))
     if within:
         cond = cond & _within(within)
     elif how != "inner":

@@ -1,9 +1,11 @@
-"""Temperature sensor operators: keyed producer lines, reading decode and
-sliding-window maxima."""
+"""Temperature sensor operators: keyed producer lines, reading decode,
+sliding-window maxima, unusual readings and outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplet import schemas
@@ -60,6 +62,44 @@ def sliding_max(
     return out
 
 
+def anomalies(readings: DataFrame, hours: int = 24, least: int = 20, spread: float = 3.0) -> DataFrame:
+    """Readings far from what the same sensor sent in the ``hours`` before.
+
+    The baseline of a reading is all earlier ones from exactly ``hours`` before on.  A
+    reading is listed if there are at least ``least`` and it differs from their mean,
+    ``usual``, by more than ``spread`` population standard deviations.  Equal readings of
+    one time count once, and rows that lack a sensor, time or reading are left out.
+
+    A sensor's readings are cut into spans of that length, each with the one before it
+    as history, so no task has more than two spans of one sensor.  Baselines are
+    differences of running totals: time does not grow with the baseline's size.
+    """
+    span = hours * 3600
+    rows = readings.select("SensorID", "CreatedTime", "Reading").dropna().distinct()
+    seconds = F.unix_timestamp("CreatedTime")
+    own = F.floor(seconds / span)
+    rows = rows.select("*", seconds.alias("__at"), own.alias("__own"), F.explode(F.array(own, own + 1)).alias("__span"))
+    part = Window.partitionBy("SensorID", "__span")
+    # Totals of distances from one of the readings lose less to rounding than those of readings.
+    rows = rows.withColumn("__far", F.col("Reading") - F.min("Reading").over(part))
+    upto = lambda last: part.orderBy("__at").rangeBetween(Window.unboundedPreceding, last)
+    far = F.col("__far")
+
+    def recent(total: Callable[[Window], Column]) -> Column:
+        return F.coalesce(total(upto(-1)), F.lit(0)) - F.coalesce(total(upto(-span - 1)), F.lit(0))
+
+    rows = rows.select(
+        "*",
+        recent(lambda w: F.count(far).over(w)).alias("__n"),
+        recent(lambda w: F.sum(far).over(w)).alias("__sum"),
+        recent(lambda w: F.sum(far * far).over(w)).alias("__squares"),
+    ).where((F.col("__own") == F.col("__span")) & (F.col("__n") >= least))
+    mean = F.col("__sum") / F.col("__n")
+    deviation = F.sqrt(F.greatest(F.col("__squares") / F.col("__n") - mean * mean, F.lit(0.0)))
+    unusual = F.abs(far - mean) > F.greatest(F.lit(spread) * deviation, F.lit(1e-9))
+    return rows.where(unusual).select("SensorID", "CreatedTime", "Reading", (F.col("Reading") - far + mean).alias("usual"))
+
+
 def outages(readings: DataFrame, longer_than: int = 1800) -> DataFrame:
     """Every stretch of more than ``longer_than`` seconds in which a sensor sent nothing.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -29,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ripplet.functions.time import epoch_zero
 
 # The Python functions below run on executors; ship them by value so that
-# executors need only pandas, not this package.
+# executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Events kept per station, and events needed before averages are reported.
@@ -98,45 +99,33 @@ def count_window_average(
     return _finish(folded, key, min_count)
 
 
+def _nulls_first(event: tuple) -> tuple:
+    return tuple((value == value, value) for value in event)
+
+
+def _mean(values: list[float]) -> float:
+    known = [v for v in values if v == v]
+    return sum(known) / len(known) if known else float("nan")
+
+
 def _fold_function(key: str, n: int, keep: str):
+    """Merges a station's new events into the ones it has kept, as plain sorted lists:
+    with so few events, a data frame for each step would take most of the time."""
+    names = pd.Index([key, "events", "first_us", "last_us", "pressureAvg", "tempAvg"])
+
     def fold(
         keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            us, pressure, temp = state.get
-            kept = pd.DataFrame(
-                {"__us": list(us), "pressure": list(pressure), "temp": list(temp)}
-            )
-        else:
-            kept = pd.DataFrame(
-                {
-                    "__us": pd.Series(dtype="int64"),
-                    "pressure": pd.Series(dtype="float64"),
-                    "temp": pd.Series(dtype="float64"),
-                }
-            )
+        kept = list(zip(*state.get)) if state.exists else []
         for chunk in chunks:
-            kept = pd.concat([kept, chunk[_ORDER]], ignore_index=True)
-            kept = kept.sort_values(_ORDER, kind="mergesort")
-            kept = kept.tail(n) if keep == "last" else kept.head(n)
-        kept = kept.reset_index(drop=True)
-        state.update(
-            (
-                [int(v) for v in kept["__us"]],
-                [float(v) for v in kept["pressure"]],
-                [float(v) for v in kept["temp"]],
-            )
-        )
-        yield pd.DataFrame(
-            {
-                key: [keys[0]],
-                "events": [len(kept)],
-                "first_us": [int(kept["__us"].min())],
-                "last_us": [int(kept["__us"].max())],
-                "pressureAvg": [float(kept["pressure"].mean())],
-                "tempAvg": [float(kept["temp"].mean())],
-            }
-        )
+            kept += zip(*(chunk[column].tolist() for column in _ORDER))
+            kept.sort(key=_nulls_first)
+            kept = kept[-n:] if keep == "last" else kept[:n]
+        us, pressure, temp = map(list, zip(*kept))
+        state.update((us, pressure, temp))
+        row = np.empty((1, len(names)), dtype=object)
+        row[0] = keys[0], len(kept), us[0], us[-1], _mean(pressure), _mean(temp)
+        yield pd.DataFrame(row, columns=names, copy=False)
 
     return fold
 
@@ -166,3 +155,30 @@ def count_window_state(
         GroupStateTimeout.NoTimeout,
     )
     return _finish(folded, key, min_count)
+
+
+def hourly_series(events: DataFrame) -> DataFrame:
+    """Each station's events as an even series: one row per clock hour (UTC) from its first
+    event to its last, with the number of ``events`` and their mean ``pressure`` and ``temp``.
+
+    Hours without events lie on the straight line between their neighbours.  Exact
+    repeats count once, and events without a station are a station of their own.  Events
+    are reduced to hours before a station's are put in order.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("at")
+    means = [F.avg(c).alias(c) for c in ("pressure", "temp")]
+    hours = events.distinct().groupBy("stationId", hour).agg(F.count(F.lit(1)).alias("events"), *means)
+    follow = Window.partitionBy("stationId").orderBy("at")
+    following = {f"next_{c}": F.lead(c).over(follow) for c in ("at", "pressure", "temp")}
+    hours = hours.withColumns(following).withColumn("gap", F.coalesce(F.col("next_at") - F.col("at"), F.lit(1)))
+    filled = hours.select("*", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("step"))
+    line = lambda c: F.when(F.col("step") == 0, F.col(c)).otherwise(
+        F.col(c) + (F.col(f"next_{c}") - F.col(c)) * F.col("step") / F.col("gap")
+    )
+    return filled.select(
+        "stationId",
+        F.timestamp_seconds((F.col("at") + F.col("step")) * 3600).alias("hour"),
+        F.when(F.col("step") == 0, F.col("events")).otherwise(0).alias("events"),
+        line("pressure").alias("pressure"),
+        line("temp").alias("temp"),
+    )

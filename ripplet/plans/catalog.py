@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     "invoice_message_dedup": retail.invoice_message_dedup,
     "store_hourly_sales": retail.store_hourly_sales,
     "invoice_quarantine": intake.invoice_quarantine,
+    "topic_delivery_audit": intake.topic_delivery_audit,
+    "store_sales_forecast": retail.store_sales_forecast,
     "card_scores": baskets.card_scores,
     "item_pairs": baskets.item_pairs,
     "store_top_items": baskets.store_top_items,
@@ -46,8 +48,10 @@ JOBS: dict[str, Job] = {
     "sliding_sensor_max": sensors.sliding_sensor_max,
     "sliding_sensor_max_append": sensors.sliding_sensor_max_append,
     "sensor_outages": sensors.sensor_outages,
+    "sensor_anomalies": sensors.sensor_anomalies,
     "login_user_enrich": logins.login_user_enrich,
     "login_enrich_upsert": logins.login_enrich_upsert,
+    "login_retention": logins.login_retention,
     "impression_click_join": ads.impression_click_join,
     "impression_click_watermark_join": ads.impression_click_watermark_join,
     "impression_click_interval_join": ads.impression_click_interval_join,
@@ -59,5 +63,6 @@ JOBS: dict[str, Job] = {
     "station_moving_average": weather.station_moving_average,
     "station_first_n_average": weather.station_first_n_average,
     "warmup_stations": weather.warmup_stations,
+    "station_hourly_series": weather.station_hourly_series,
     "survey_sql": survey.sql_over_view,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ripplet import schemas
-from ripplet.operators import joins
+from ripplet.operators import joins, retention
 from ripplet.session import run_dir
 from ripplet.sources.files import read_if_present, read_table, stream_table
 from ripplet.streaming.run import drain
@@ -87,15 +87,15 @@ def run_login_upsert(
     ``enriched`` also stores each batch's enriched logins.  The batch is
     cached while its writers run and released afterwards.  Every
     ``compact_every`` batches the stored updates are reduced to one row per
-    user in ``<updates>/_compacted/upto=<id>``, so reads combine one
-    compacted copy with a bounded number of update folders.
+    user in ``<updates>/_compacted``, so reads combine one compacted copy with a
+    bounded number of update folders, also over many restarts.
     """
 
     def enrich_batch(batch: DataFrame) -> DataFrame:
         return joins.enrich(joins.parse_logins(batch), users())
 
     reduced = lambda upto: joins.latest_per_key(latest_updates(spark, updates, upto, compacting=True))
-    store = compacting_writer(spark, updates, reduced, compact_every)
+    store = compacting_writer(updates, reduced, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store(joins.latest_known_logins(joins.parse_logins(batch), users()), batch_id)
@@ -127,3 +127,9 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.USER + ", batch_id bigint").parquet(path).select(
         "login_id", "user_name", "last_login"
     )
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the users who first log in on a day come back on each later day."""
+    logins = joins.parse_logins(read_table(spark, data_dir, "logins"))
+    return retention.login_retention(logins, read_table(spark, data_dir, "users"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet import schemas
 from ripplet.functions.messages import from_messages, to_messages
 from ripplet.functions.time import timestamp_from_millis
-from ripplet.operators import retail
+from ripplet.operators import forecast, retail
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_json, stream_table
 from ripplet.streaming.run import drain, drain_counting_late, fan_out, state_store
@@ -360,3 +360,8 @@ def keep_hourly_sales(unique: DataFrame, out: str, checkpoint: str, delay: str =
     if dropped:
         log.warning("hourly sales lack %d store hours that came more than %s late", dropped, delay)
     return dropped
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store will sell on the coming day, to plan staff and stock."""
+    return forecast.sales_forecast(_invoices(spark, data_dir))

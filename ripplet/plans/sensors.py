@@ -70,3 +70,8 @@ def sliding_sensor_max_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than 30 minutes without a reading, so that dead sensors are noticed."""
     return sensors.outages(sensor_reading_decode(spark, data_dir))
+
+
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from the sensor's last 24 hours, so that faults are noticed."""
+    return sensors.anomalies(sensor_reading_decode(spark, data_dir))

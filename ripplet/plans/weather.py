@@ -106,3 +106,8 @@ def warmup_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "station_averages_warmup"
     station_table(spark, _station_job(spark, data_dir, "last", "warmup_stations"), name)
     return warming_up(spark, name)
+
+
+def station_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's hourly means with gaps filled, for charts and comparisons."""
+    return stations.hourly_series(read_table(spark, data_dir, "weather_events"))
