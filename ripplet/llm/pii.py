@@ -65,7 +65,7 @@ TOKEN = re.compile(r"[\[(]at[\])]|[^\W\d_]+|\d+|[^\w\s]|_")
 AT = re.compile(r"@|[\[(]at[\])]")
 LOOSE_EMAIL = re.compile(r"[\w.%+-]+(?:@|[\[(]at[\])])[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 LOOSE_IP = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
-LOOSE_NUMBER = re.compile(r"\+?[(]?\d+[)]?(?:[ .-]?[(]?\d+[)]?)*")
+LOOSE_NUMBER = re.compile(r"\+?[(]?\d++[)]?(?:[ .-]?[(]?\d++[)]?)*+")
 LOOK_BACK = 64
 #: The longest segment, in tokens and in characters.
 MAX_TOKENS, MAX_CHARS = 16, 80
@@ -116,14 +116,24 @@ def segments(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int,
     """The number of tokens from ``start`` to ``end``, and every segment that may be an
     entity: first token, token after the last, start, end and features."""
     tokens = [m.span() for m in TOKEN.finditer(text, start, end)]
+    at_signs = [bool(AT.match(text, a)) for a, _ in tokens]
     found = []
     for i, (a, _) in enumerate(tokens):
         if not (text[a].isalnum() or text[a] in "+("):
             continue
-        for j in range(i, min(i + MAX_TOKENS, len(tokens))):
-            b = tokens[j][1]
+        last = min(i + MAX_TOKENS, len(tokens))
+        mail = any(at_signs[i:last])
+        digits = 0
+        for j in range(i, last):
+            c, b = tokens[j]
             if b - a > MAX_CHARS:
                 break
+            if not mail:  # only numbers are possible, and these end at a letter or get too long
+                digits += b - c if text[c].isdecimal() else 0
+                if digits > 19 or text[c].isalpha():
+                    break
+                if digits < 4:
+                    continue
             if b - a >= 7 and text[b - 1].isalnum() and (row := features(text, a, b)) is not None:
                 found.append((i, j + 1, a, b, row))
     return len(tokens), found
@@ -249,9 +259,13 @@ def _written(spans: list[Span]) -> str:
 def find_spans(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
     """Spans of the exact patterns, and those that the model adds beside them."""
     base = pattern_spans(text)
+    ahead = sorted(base, key=lambda s: s[1], reverse=True)
+    near: list[Span] = []
     added = []
-    for start, end in stretches(text):
-        near = [s for s in base if s[1] < end and s[2] > start] if base else []
+    for start, end in stretches(text):  # these run forward, and so do the spans near them
+        while ahead and ahead[-1][1] < end:
+            near.append(ahead.pop())
+        near = [s for s in near if s[2] > start]
         for span in model.decode(text, start, end):
             if not any(s[1] < span[2] and s[2] > span[1] for s in near):
                 added.append(span)
