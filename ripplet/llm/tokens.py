@@ -56,8 +56,11 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        named = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.named = {name: array("i", [i]).tobytes() for name, i in named.items()}
+        longest_first = sorted(map(re.escape, named), key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(longest_first)})" if named else r"(?!)")
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
@@ -72,6 +75,12 @@ class Encoder:
         return b"".join(parts)
 
     def _part(self, text: str) -> bytes:
+        """A text may name special tokens; each is one id, and parts the text around it."""
+        if self.names.search(text):
+            return b"".join(self.named.get(part) or self._plain(part) for part in self.names.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         pieces = PIECE.findall(text)
         ids = list(map(self.known.get, pieces))
         if None in ids:
@@ -132,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, order: list[Column]
 
     ``tokenizer`` is the path of a tokenizer file, readable on every executor.  No
     special tokens are added but ``end_id`` after each document, and the name of one in
-    a text is ordinary text.  A null or empty text has that one id.  Repeated rows and null ids are written as they come.
+    a text is that token.  A null or empty text has that one id.  Repeated rows and null ids are written as they come.
     """
     keys = [c.alias(f"order_{i}") for i, c in enumerate(order)]
     names = [f"order_{i}" for i in range(len(order))]
