@@ -2,141 +2,121 @@
 
 from __future__ import annotations
 
+import heapq
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
+from math import ceil, floor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplet.llm.tables import numbered, stored, with_row_order
 
-#: Schedules for up to so many sources are small enough to send to every executor.
-BROADCAST_SOURCES = 500
+#: Keeps times that are whole numbers but for rounding from moving to the next slot.
+ROUNDING = 1e-6
 
 
-def flattened_weights(docs: DataFrame, exponent: float = 0.5, cycle: int = 100) -> DataFrame:
+def flattened_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Target weights from the size of each source: its share of documents, raised to
-    ``exponent`` so that large sources give way to small ones.  ``weight`` is in
-    whole blocks out of about ``cycle``, at least one."""
-    sizes = docs.groupBy(_source().alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("size"))
-    total = sizes.agg(F.sum("size").alias("total"))
-    share = F.col("size") / F.coalesce(total.scalar(), F.lit(1))
-    return sizes.select("source", F.greatest(F.lit(1), F.round(share * cycle)).cast("long").alias("weight"))
+    ``exponent`` so that large sources give way to small ones."""
+    return docs.groupBy(_source().alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def _source() -> Column:
     return F.coalesce(F.col("source").cast("string"), F.lit(""))
 
 
-def _slots(counts: Column, length: Column) -> Column:
-    """Earliest deadline first over one cycle: which source has each slot.
+def _slots_at(blocks: Sequence[int], weights: Sequence[float]) -> Callable[[float], float]:
+    """How many slots an ideal mixture has filled when every source has given ``t`` times
+    its weight, or all that it has."""
+    ends = sorted((n / w, n, w) for n, w in zip(blocks, weights))
+    times, given, rates = [0.0], [0.0], [sum(weights)]
+    for end, _, weight in ends:
+        given.append(given[-1] + (end - times[-1]) * rates[-1])
+        rates.append(rates[-1] - weight)
+        times.append(end)
 
-    Block ``k`` of a source with ``n`` of the cycle's ``length`` blocks is released at
-    ``k * length / n`` and due by ``(k + 1) * length / n``, rounded outwards.  Each slot
-    goes to the released block that is due first.
-    """
+    def filled(t: float) -> float:
+        i = bisect_right(times, t) - 1
+        return given[i] + (t - times[i]) * max(rates[i], 0.0)
+
+    return filled
 
-    def step(state: Column, slot: Column) -> Column:
-        blocks = F.transform(
-            counts,
-            lambda n, i: F.struct(
-                F.ceil((F.get(state["taken"], i) + 1) * length / n).alias("due"),
-                i.alias("source"),
-                ((F.get(state["taken"], i) < n) & (F.floor(F.get(state["taken"], i) * length / n) <= slot)).alias("ready"),
-            ),
-        )
-        first = F.array_min(F.filter(blocks, lambda b: b["ready"]))["source"]
-        return F.struct(
-            F.transform(state["taken"], lambda k, i: k + F.when(i == first, 1).otherwise(0)).alias("taken"),
-            F.concat(state["order"], F.array(first)).alias("order"),
-        )
-
-    start = F.struct(
-        F.transform(counts, lambda n: F.lit(0)).alias("taken"), F.array().cast("array<int>").alias("order")
-    )
-    return F.aggregate(F.sequence(F.lit(0), (length - 1).cast("int")), start, step, lambda s: s["order"])
-
-
-def _schedule(sizes: DataFrame) -> DataFrame:
-    """Per source its ``weight`` and ``spans`` of equal cycles, each with the source's
-    slots.  In every cycle a source gives as many blocks as its weight, or the rest
-    of what it has; ``sizes`` has ``source``, ``blocks`` and ``weight``."""
-    every = sizes.agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "weight"))).alias("sources"))
-    ends = F.transform("sources", lambda s: F.array(F.floor(s["blocks"] / s["weight"]), F.ceil(s["blocks"] / s["weight"])))
-    cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), F.flatten(ends))))
-    spans = (
-        every.select("sources", cuts.alias("cuts"))
-        .select("sources", "cuts", F.explode(F.sequence(F.lit(0), F.size("cuts") - 2)).alias("i"))
-        .where("size(cuts) > 1")
-        .select("sources", F.get("cuts", F.col("i")).alias("first"), F.get("cuts", F.col("i") + 1).alias("next"))
-    )
-    left = F.transform(
-        "sources",
-        lambda s: F.struct(
-            s["source"].alias("source"),
-            s["weight"].alias("weight"),
-            F.least(s["weight"], s["blocks"] - F.col("first") * s["weight"]).alias("n"),
-        ),
-    )
-    spans = spans.select("first", "next", F.filter(left, lambda s: s["n"] > 0).alias("active"))
-    length = F.aggregate("active", F.lit(0).cast("long"), lambda total, s: total + s["n"])
-    spans = stored(spans.withColumn("length", length), "mixing_spans")
-    spans = stored(spans.withColumn("order", _slots(F.col("active")["n"], F.col("length"))), "mixing_slots")
-
-    earlier = spans.select(F.col("first").alias("at"), ((F.col("next") - F.col("first")) * F.col("length")).alias("blocks"))
-    starts = spans.select("first").join(earlier, F.col("at") < F.col("first"), "left")
-    starts = starts.groupBy("first").agg(F.coalesce(F.sum("blocks"), F.lit(0)).alias("start"))
-    own = F.filter(F.sequence(F.lit(0), F.size("order") - 1), lambda t: F.get("order", t) == F.col("i"))
-    return (
-        spans.join(starts, "first")
-        .select("*", F.posexplode("active").alias("i", "of"))
-        .groupBy(F.col("of.source").alias("mixed_source"), F.col("of.weight").alias("weight"))
-        .agg(F.collect_list(F.struct("first", "next", "start", "length", own.alias("slots"))).alias("spans"))
-    )
 
+def schedule(blocks: Sequence[int], weights: Sequence[float]) -> list[int]:
+    """Earliest deadline first: which source has each slot.
 
-def mixture_order(docs: DataFrame, weights: DataFrame, block_rows: int = 16) -> DataFrame:
+    In an ideal mixture all sources flow at once, at the rate of their weights, and those
+    that last share the place of one that has run out.  A block is released when it
+    begins to flow there and due when it has flown in whole.  Each slot goes to the
+    released block that is due first.  Every block then meets its deadline, so a source
+    is never a whole block ahead of its ideal share or behind it.
+    """
+    filled = _slots_at(blocks, weights)
+
+    def window(source: int, block: int) -> tuple[int, int]:
+        begin, end = (filled(k / weights[source]) for k in (block, block + 1))
+        return floor(begin + ROUNDING), ceil(end - ROUNDING)
+
+    waiting = [(*window(i, 0), i, 0) for i, n in enumerate(blocks) if n]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int]] = []
+    order: list[int] = []
+    while waiting or ready:
+        while waiting and (waiting[0][0] <= len(order) or not ready):
+            _, due, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, source, block))
+        _, source, block = heapq.heappop(ready)
+        order.append(source)
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, (*window(source, block + 1), source, block + 1))
+    return order
+
+
+def mixture_order(docs: DataFrame, weights: DataFrame, blocks: int = 50_000) -> DataFrame:
     """Place every document so that sources interleave at their target weights.
 
-    ``weights`` has ``source`` and ``weight``, its blocks per cycle; a source that is not
-    listed has weight 1.  A block is ``block_rows`` documents of one source in table
-    order.  While all sources last, each has at any point less than one block more or
-    less than its share; when one runs out, the others share its place by weight.
+    ``weights`` has ``source`` and ``weight``, any positive numbers; a source that is not
+    listed has the least of them.  The corpus is dealt in about ``blocks`` blocks of equally
+    many documents of one source, in table order.  At any point each source has less
+    than one block more or less than its exact share; when one runs out, the others
+    share its place by weight.
 
     Gives one row per document: ``doc_id``, ``source``, ``mixed_block`` (from 0 without
     gaps) and ``mixed_row`` within the block.  No document is left out or repeated.
     Null and empty sources are one source; repeated rows and null ids are kept.
+
+    Only the size and weight of each source reach the driver, which schedules the blocks.
+    Their number is bounded by ``blocks`` and the number of sources.
     """
     rows = docs.select(F.col("doc_id").cast("long"), _source().alias("source"))
     rows = stored(with_row_order(rows), "mixing_rows")
-    listed = weights.select(_source().alias("source"), F.greatest(F.lit(1), "weight").cast("long").alias("weight"))
-    sizes = rows.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sizes = stored(sizes.join(listed.dropDuplicates(["source"]), "source", "left").fillna(1, ["weight"]), "mixing_sizes")
-    schedule = _schedule(sizes)
-    if sizes.count() <= BROADCAST_SOURCES:
-        schedule = F.broadcast(schedule)
-
-    block = F.floor(F.col("place") / block_rows)
-    cycle = F.floor(F.col("block") / F.col("weight"))
-    slot = F.get(F.col("span.slots"), (F.col("block") % F.col("weight")).cast("int"))
+    listed = weights.where("weight > 0").groupBy(_source().alias("source")).agg(F.max("weight").cast("double").alias("weight"))
+    sizes = rows.groupBy("source").agg(F.count("*").alias("rows")).join(listed, "source", "left").orderBy("source").collect()
+    block_rows = max(1, ceil(sum(s["rows"] for s in sizes) / blocks))
+    least = min((s["weight"] for s in sizes if s["weight"]), default=1.0)
+    order = schedule([ceil(s["rows"] / block_rows) for s in sizes], [s["weight"] or least for s in sizes])
+
+    taken = [0] * len(sizes)
+    slots = []
+    for slot, i in enumerate(order):
+        slots.append((sizes[i]["source"], taken[i], slot))
+        taken[i] += 1
+    slots = docs.sparkSession.createDataFrame(slots, "source string, block long, mixed_block long")
+    if len(order) <= 2 * blocks:  # more only if there are that many sources
+        slots = F.broadcast(slots)
     return (
         numbered(rows, "source", "place")
-        .join(schedule, F.col("source") == F.col("mixed_source"))
-        .withColumn("block", block)
-        .withColumn("cycle", cycle)
-        .withColumn("span", F.get(F.filter("spans", lambda s: (s["first"] <= F.col("cycle")) & (F.col("cycle") < s["next"])), F.lit(0)))
-        .select(
-            "doc_id",
-            "source",
-            (F.col("span.start") + (F.col("cycle") - F.col("span.first")) * F.col("span.length") + slot).alias("mixed_block"),
-            (F.col("place") % block_rows).cast("int").alias("mixed_row"),
-        )
+        .withColumn("block", F.floor(F.col("place") / block_rows))
+        .join(slots, ["source", "block"])
+        .select("doc_id", "source", "mixed_block", (F.col("place") % block_rows).cast("int").alias("mixed_row"))
     )
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame, block_rows: int = 16) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: DataFrame, blocks: int = 50_000) -> DataFrame:
     """All documents with all their columns, sorted into the mixture's order.  Rows that
     share a ``doc_id``, or have none, go to the first of their places."""
-    places = mixture_order(docs, weights, block_rows).groupBy("doc_id").agg(
-        F.min(F.col("mixed_block") * block_rows + F.col("mixed_row")).alias("place")
-    )
+    places = mixture_order(docs, weights, blocks).groupBy("doc_id").agg(F.min(F.struct("mixed_block", "mixed_row")).alias("place"))
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("key"))
     placed = whole.join(places, F.col("key").eqNullSafe(F.col("doc_id")))
     return placed.orderBy("place", "key").select("row.*")
