@@ -106,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, widt
     chosen = usable.where(draw < F.lit(min(1.0, share) * 1_000_000)).withColumn("part", F.pmod(draw, F.lit(10)))
     texts = docs.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("labelled_id"))
     joined = texts.join(F.broadcast(chosen), "labelled_id").select("text", "label", "part")
-    rows = stored(joined.mapInArrow(_statistics_rows, "row array<double>, label double, part long").coalesce(16), "quality_rows")
+    rows = stored(joined.mapInArrow(_statistics_rows, "row array<double>, label double, part long"), "quality_rows").coalesce(16)
 
     size = len(statistics(b""))
     random = np.random.default_rng(SEED)
@@ -157,7 +157,8 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3
 
 
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
+    """The documents that score at least ``threshold``, with all their columns.  Null texts
+    score as empty ones; repeated rows and null ids come out as they came in."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
