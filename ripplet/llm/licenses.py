@@ -34,6 +34,42 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: How notices call a licence in running text, by SPDX-style name.
+NAMES = [
+    ("AGPL-3.0", "GNU Affero General Public License v3.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("BSD", "BSD License"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "BSD 3-Clause License"),
+    ("GPL-2.0", "GNU General Public License v2.0"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("ISC", "ISC License"),
+    ("LGPL-2.1", "GNU Lesser General Public License v2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License v3.0"),
+    ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+]
+#: Creative Commons licences have one wording for all kinds and versions.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives"}
+IDENTIFIERS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"]}
+
+
+def short_notices() -> list[tuple[str, str]]:
+    """Statements that a text is under a licence, and SPDX identifiers, by licence name.
+    A licence's name alone is no such statement, except as a title."""
+    notices = [(name, f"{verb} under the {called}") for name, called in NAMES for verb in ("licensed", "released", "distributed")]
+    notices += [("BSD", "BSD 2-Clause License"), ("BSD", "BSD 3-Clause License")]
+    names = {name for name, _ in NAMES}
+    for kind, called in CREATIVE_COMMONS.items():
+        for version in ("2.0", "3.0", "4.0"):
+            name = f"CC-{kind}-{version}"
+            names.add(name)
+            notices.append((name, f"licensed under CC {kind} {version}"))
+            notices.append((name, f"licensed under a Creative Commons {called} {version}"))
+    return notices + [(name, f"SPDX-License-Identifier: {i}") for name in sorted(names) for i in IDENTIFIERS.get(name, [name])]
+
 
 def full_texts() -> list[tuple[str, str]]:
     """Names and whole texts of licences, from the files in ``license_texts``."""

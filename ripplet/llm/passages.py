@@ -177,5 +177,5 @@ def find_passages(docs: DataFrame, texts: DataFrame, containment: float = 0.8) -
 def without_passages(docs: DataFrame, texts: DataFrame, containment: float = 0.8) -> DataFrame:
     """The documents, with all their columns, that hold none of the reference texts.
     Rows without a ``doc_id`` cannot be named and stay."""
-    found = find_passages(docs, texts, containment).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("found_id"), "left_anti")
+    found = find_passages(docs, texts, containment).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)

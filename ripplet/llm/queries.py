@@ -69,7 +69,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state."""
-    notices = spark.createDataFrame(licenses.NOTICES + licenses.full_texts(), "license string, text string")
+    notices = spark.createDataFrame(licenses.NOTICES + licenses.short_notices() + licenses.full_texts(), "license string, text string")
     return licenses.find_licenses(read_table(spark, data_dir, "documents"), notices)
 
 

@@ -272,10 +272,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: in
     found = near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null")
     ids = found.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("component_id").alias("component_id"))
     ids = stored(ids.where("component_id < doc_id or copies > 1"), "near_duplicate_ids")
-    dropped = ids.select(F.col("doc_id").alias("dropped_id"))
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    repeated = ids.where("component_id = doc_id").select(F.col("doc_id").alias("repeated_id"))
+    kept = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("component_id = doc_id").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = docs.join(repeated, docs["doc_id"] == F.col("repeated_id"), "left_semi").dropDuplicates(["doc_id"])
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(once)

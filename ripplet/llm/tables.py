@@ -3,20 +3,43 @@ storage, gapless numbering of huge groups, and a Bloom filter as a column."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplet.session import run_dir
+from ripplet.streaming.sinks import file_system
+
+#: Folders that ``stored`` wrote in each open ``temporary_tables`` block, innermost last.
+_written: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of this block what ``stored`` wrote inside it.  Results that
+    read such tables must have been written elsewhere by then."""
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            files, at = file_system(spark, path)
+            files.delete(at, True)
 
 
-def stored(rows: DataFrame, job: str) -> DataFrame:
+def stored(rows: DataFrame, job: str, outlasts: int = 0) -> DataFrame:
     """Write ``rows`` to a new folder under the shared folder and read them back.
 
     What follows starts from those files, so a lost executor costs its own
     tasks and not the work before them, and values that depend on how rows were
-    partitioned stay as they were.
+    partitioned stay as they were.  The table outlasts so many of the innermost
+    ``temporary_tables`` blocks.
     """
     path = run_dir(rows.sparkSession, job)
+    if len(_written) > outlasts:
+        _written[-1 - outlasts].append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

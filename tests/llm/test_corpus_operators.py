@@ -1,23 +1,28 @@
 """Corpus operators against brute-force versions, on small made-up tables."""
 
+import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ripplet.llm import exact, licenses, mixing, passages, pii, quality, queries, sharding, simhash, tokens, urls
+from ripplet.session import shared_dir
 from ripplet.sources.files import read_table
 
 # Extra columns carry names that the operators use for their own.
-SCHEMA = "doc_id long, text string, source string, fp long, row_order string, shard int, hashes string, place int"
+SCHEMA = "doc_id long, text string, source string, fp long, row_order string, shard int, hashes string, place int, dropped_id int, found_id int, key int"
 
 
 def docs_of(spark, rows):
-    return spark.createDataFrame([(i, t, s, 1, "x", None, "y", 2) for i, t, s in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, s, 1, "x", None, "y", 2, 3, 4, 5) for i, t, s in rows], SCHEMA)
 
 
 def words(seed, n):
@@ -143,6 +148,8 @@ def test_shards(spark, bundles):
         loads[r["shard"]] += r["size"]
         slots[r["shard"]].append(r["slot"])
         shard_of[texts[r["doc_id"]]].add(r["shard"])
+        text = texts[r["doc_id"]].encode()
+        assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shard_of.values())
     assert bundles == 8 or max(loads.values()) < 1.03 * min(loads.values())
@@ -200,7 +207,19 @@ def test_short_notices_versions_and_whole_licenses(spark):
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", set()),
         *((words(3, 30) + " " + whole[name], {name}) for name in ("GPL-2.0", "LGPL-2.1", "LGPL-2.0", "GFDL-1.2")),
     ]
-    notices = spark.createDataFrame(licenses.NOTICES + licenses.full_texts(), "license string, text string")
+    given += [
+        ("The code is licensed under the MIT License", {"MIT"}),
+        ("// SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", {"GPL-3.0"}),
+        ("Released under the Apache License 2.0", {"Apache-2.0"}),
+        ("BSD 3-clause license\n\nCopyright", {"BSD"}),
+        ("Photo licensed under CC BY-SA 3.0, cropped", {"CC-BY-SA-3.0"}),
+        ("The MIT License is shorter than the Apache License 2.0 and CC BY-SA 3.0.", set()),
+        (None, set()),
+        ("", set()),
+    ]
+    notices = spark.createDataFrame(licenses.NOTICES + licenses.short_notices() + licenses.full_texts(), "license string, text string")
+    assert licenses.find_licenses(docs_of(spark, [(1, None, None)]).limit(0), notices).collect() == []
     rows = licenses.find_licenses(docs_of(spark, [(i, t, "a") for i, (t, _) in enumerate(given)]), notices).collect()
     assert [{r["license"] for r in rows if r["doc_id"] == i} for i in range(len(given))] == [want for _, want in given]
 
@@ -217,19 +236,51 @@ def test_token_files(spark, scratch):
     assert [r["start"] for r in rows] == [sum(r["n_tokens"] for r in rows[:i]) for i in range(len(rows))]
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "a <|endoftext|><|endoftext|> b", "x" * 30 + "<|endoftext|>\n y  ", "<|endoftext | >", " <|end"])
+def test_ids_equal_those_of_the_whole_text(text, monkeypatch):
+    """Also where a text names a special token, and where long texts are cut."""
+    monkeypatch.setattr(tokens, "CHARS_AT_ONCE", 20)
+    encoder = tokens.Encoder(queries.tokenizer_path())
+    for given in (text, text + " " + words(5, 30) + text):
+        whole = Tokenizer.from_file(queries.tokenizer_path()).encode(given, add_special_tokens=False).ids
+        assert np.frombuffer(encoder(given), dtype="<i4").tolist() == whole
+
+
+def test_schedule_keeps_within_a_block_of_ideal_shares():
+    """Uneven weights and sizes: while all sources last, and after some have run out."""
+    rng = random.Random(6)
+    for _ in range(60):
+        blocks = [rng.randint(1, 50) for _ in range(rng.randint(1, 30))]
+        weights = [rng.choice([1.0, 0.1, rng.random() ** 3 + 1e-3]) for _ in blocks]
+        taken, left, ideal = [0] * len(blocks), [float(n) for n in blocks], [0.0] * len(blocks)
+        for source in mixing.schedule(blocks, weights):
+            taken[source] += 1
+            slot = 1.0  # flows out at the rate of the weights of the sources that last
+            while slot > 1e-9 and any(x > 1e-9 for x in left):
+                lasting = [i for i, x in enumerate(left) if x > 1e-9]
+                total = sum(weights[i] for i in lasting)
+                part = min(slot, *(left[i] * total / weights[i] for i in lasting))
+                for i in lasting:
+                    left[i] -= part * weights[i] / total
+                    ideal[i] += part * weights[i] / total
+                slot -= part
+            assert all(abs(a - b) < 1 + 1e-5 for a, b in zip(taken, ideal))
+        assert taken == blocks
+
+
 def test_mixture_keeps_to_its_weights(spark):
-    weights = {"a": 5, "b": 3, "c": 1}
+    weights = {"a": 0.5, "b": 0.3, "c": 0.1}
     sizes = {"a": 300, "b": 120, "c": 44}
     rows = [(i, "t", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
-    table = spark.createDataFrame(list(weights.items()), "source string, weight int")
-    got = mixing.mixture_order(docs_of(spark, rows), table, 2).collect()
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    got = mixing.mixture_order(docs_of(spark, rows), table, 232).collect()
     blocks = dict((r["mixed_block"], r["source"]) for r in got)
     assert len(got) == len({(r["mixed_block"], r["mixed_row"]) for r in got}) == len(rows)
     assert sorted(blocks) == list(range(sum(n // 2 for n in sizes.values())))
     taken = Counter()
     for slot in range(9 * 20):  # all sources last for twenty cycles
         taken[blocks[slot]] += 1
-        assert all(abs(taken[s] - (slot + 1) * w / 9) < 1 for s, w in weights.items())
+        assert all(abs(taken[s] - (slot + 1) * w / 0.9) < 1 for s, w in weights.items())
 
 
 def test_quality_on_held_out_documents(spark, data_root):
@@ -259,6 +310,30 @@ def test_personal_data_patterns():
         assert [s for s in pii.pattern_spans(text) if s[0] != "card"] == want
 
 
+def luhn(digits):
+    doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_personal_data_counts_and_hash(spark):
+    """Made-up numbers and addresses against plain patterns, cards included."""
+    rng = random.Random(12)
+    pieces = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1112", "a.b@c.de", "10.0.0.1", "+49 30 123456", "x", "\n", " ", "é"]
+    texts = ["".join(rng.choices(pieces, k=12)) for _ in range(300)]
+    want = {}
+    for i, text in enumerate(texts):
+        spans = {k: [m.span() for m in re.finditer(p, text)] for k, p in PATTERNS.items()}
+        digits = lambda s: re.sub("[^0-9]", "", text[s[0] : s[1]])
+        spans["phone"] = [s for s in spans["phone"] if 9 <= len(digits(s)) <= 15]
+        spans["ip"] = [s for s in spans["ip"] if max(map(int, text[s[0] : s[1]].split("."))) <= 255]
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)]
+        spans["card"] = [s for s in cards if 13 <= len(digits(s)) <= 19 and luhn(digits(s))]
+        written = ",".join(f"{k}:{a}:{b}" for k in ("email", "ip", "card", "phone") for a, b in spans[k])
+        want[i] = (*(len(spans[k]) for k in ("email", "ip", "card", "phone")), hashlib.sha256(written.encode()).hexdigest())
+    got = pii.personal_data(docs_of(spark, [(i, t, "a") for i, t in enumerate(texts)]), pii.SegmentModel()).collect()
+    assert {r["doc_id"]: tuple(r)[1:6] for r in got} == want
+
+
 def test_personal_data_in_loose_spelling():
     """Made-up addresses and numbers that no exact pattern takes."""
     model = pii.train_segment_model()
@@ -275,7 +350,11 @@ def test_pipeline(spark, data_root):
 
     folder = str(data_root / "sf0.01")
     total = read_table(spark, folder, "documents").count()
-    rows = corpus_pipeline.run(spark, folder).orderBy("start").collect()
+    made = Path(shared_dir(spark)) / "ripplet"
+    before = {p for p in made.glob("*/*")}
+    result = corpus_pipeline.run(spark, folder)
+    assert {p.parent.name for p in set(made.glob("*/*")) - before} == {"tokens"}
+    rows = result.orderBy("start").collect()
     assert 0.6 * total < len(rows) < total
     assert rows[0]["start"] == 0 and all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(rows, rows[1:]))
     assert [r["doc_id"] for r in rows] != sorted(r["doc_id"] for r in rows)
