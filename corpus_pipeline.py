@@ -2,7 +2,9 @@
 
 Low-quality documents go first, then near duplicates and documents that hold
 benchmark items; what is left is mixed to the sources' target weights and encoded.
-Each stage reads the table that the one before it wrote.
+Each stage reads the table that the one before it wrote.  Null and empty texts, repeated
+rows and rows without an id are treated as each stage's operator says; no stage fails on
+them, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplet.llm import mixing, passages, quality, simhash, tokens
 from ripplet.llm.queries import benchmark_items, tokenizer_path
-from ripplet.llm.tables import stored
+from ripplet.llm.tables import stored, temporary_tables
 from ripplet.sources.files import read_table
 
 
@@ -51,8 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table: place, length and checksum of the token
-    ids of every document that stays."""
+    ids of every document that stays.  Only the token files are left of what it wrote."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
-    return STAGES[-1][1](spark, docs, data_dir)
+    with temporary_tables(spark):
+        for name, stage in STAGES[:-1]:
+            with temporary_tables(spark):  # what the stage needs on its way
+                docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"), outlasts=1)
+        return STAGES[-1][1](spark, docs, data_dir)
