@@ -155,15 +155,17 @@ def test_shards(spark, bundles):
     assert bundles == 8 or max(loads.values()) < 1.03 * min(loads.values())
 
 
+@pytest.mark.parametrize("huge", [2, exact.HUGE])
 @pytest.mark.parametrize("modulus", [3, exact.MODULUS])
-def test_exact_duplicates(spark, modulus):
-    """A tiny modulus gives unlike texts one fingerprint; they are still parted."""
+def test_exact_duplicates(spark, modulus, huge):
+    """A tiny modulus gives unlike texts one fingerprint; they are still parted.  With
+    a tiny ``huge``, most texts are hashed and compared in pieces."""
     rng = random.Random(4)
     texts = ["".join(rng.choices("ab \n", k=rng.randint(0, 5))) for _ in range(200)]
     want = defaultdict(list)
     for i, t in enumerate(texts):
         want[re.sub(r"[\x20\x09-\x0D]+", " ", t)].append(i)
-    got = exact.exact_duplicates(docs_of(spark, [(i, t, "a") for i, t in enumerate(texts)]), modulus).collect()
+    got = exact.exact_duplicates(docs_of(spark, [(i, t, "a") for i, t in enumerate(texts)]), modulus, huge).collect()
     expected = {i: (g[0], len(g), i == g[0]) for g in want.values() for i in g}
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got} == expected
 
@@ -176,6 +178,15 @@ def test_fingerprints_compose():
     assert large.combine(left, right, len(text) - 777, 0) == large(text) >> 31
 
 
+def test_pieces_join_to_the_fingerprint_of_the_whole_text(spark):
+    text = words(7, 20_000).encode()
+    size = len(text) // 30
+    rows = [(9, part, text[at : at + size]) for part, at in enumerate(range(0, len(text), size))]
+    pieces = spark.createDataFrame(rows[::-1], "row_order long, part long, piece binary")
+    joined = exact.joined_fingerprints(pieces)
+    assert [tuple(r) for r in joined.collect()] == [(9, exact.Fingerprinter()(text))]
+
+
 def shingles(text):
     w = [x for x in re.split(r"[^\w]+|_", text.lower()) if x]
     return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
