@@ -83,16 +83,21 @@ class Encoder:
     def _plain(self, text: str) -> bytes:
         pieces = PIECE.findall(text)
         ids = list(map(self.known.get, pieces))
-        if None in ids:
-            places = list(compress(count(), map(not_, ids)))
-            new = list({pieces[i] for i in places})
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            found = {piece: array("i", e.ids).tobytes() for piece, e in zip(new, encoded)}
-            for i in places:
-                ids[i] = found[pieces[i]]
-            if len(self.known) < CACHED_PIECES:  # common pieces come early
-                self.known.update(found)
-        return b"".join(ids)
+        try:
+            return b"".join(ids)
+        except TypeError:  # None stands for a piece that is not known yet
+            return b"".join(self._learned(pieces, ids))
+
+    def _learned(self, pieces: list[str], ids: list[bytes | None]) -> list[bytes]:
+        places = list(compress(count(), map(not_, ids)))
+        new = list({pieces[i] for i in places})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        found = {piece: array("i", e.ids).tobytes() for piece, e in zip(new, encoded)}
+        for i in places:
+            ids[i] = found[pieces[i]]
+        if len(self.known) < CACHED_PIECES:  # common pieces come early
+            self.known.update(found)
+        return ids
 
 
 @lru_cache(maxsize=1)
