@@ -10,7 +10,7 @@ from ripplet.operators import joins
 from ripplet.schemas import CLICK, IMPRESSION
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain, idle_batches, newest_watermark, state_store
+from ripplet.streaming.run import drain, growing_join_state, idle_batches, newest_watermark, state_store
 from ripplet.streaming.sinks import write_files
 
 # State store for joins whose state never shrinks (no time bound): RocksDB
@@ -32,18 +32,25 @@ def run_click_join(
     idle: bool = True,
     state: str | None = None,
     newest: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Join impression and click streams (see :func:`joins.correlate`) and
     append the pairs to Parquet files.  Production trigger: one minute.
     ``idle=False`` runs no batch without input (see :func:`idle_batches`);
     ``state="rocksdb"`` keeps join state in RocksDB (see :func:`state_store`),
     which the join without a time bound needs at scale.  ``newest=True`` drops what is
-    late by the newest watermark (see :func:`newest_watermark`)."""
+    late by the newest watermark (see :func:`newest_watermark`).  ``partitions`` is for
+    joins of many batches that keep all rows (see :func:`growing_join_state`)."""
     pairs = joins.correlate(
         joins.impression_events(impressions), joins.click_events(clicks), within, how, delay
     )
     spark = impressions.sparkSession
-    with idle_batches(spark, idle), state_store(spark, state), newest_watermark(spark, newest):
+    with (
+        idle_batches(spark, idle),
+        state_store(spark, state),
+        growing_join_state(spark, partitions),
+        newest_watermark(spark, newest),
+    ):
         return write_files(pairs, out, checkpoint, "parquet", trigger, "append")
 
 

@@ -154,6 +154,20 @@ def test_watermarked_join_drops_late_rows(spark, scratch):
     assert sorted(r.ImpressionId for r in read_pairs(spark, out).collect()) == ["1", "2", "3"]
 
 
+def test_join_state_of_many_batches_is_one_store_per_partition(spark, scratch):
+    # Invented arrivals: each click comes a batch after its impression.
+    for i in range(3):
+        spark.createDataFrame([(str(i), "2024-01-01 11:00:00", "X")], IMPS).coalesce(1).write.parquet(f"{scratch}/imps/part-{i:04d}")
+        spark.createDataFrame([(str(i - 1), "2024-01-01 11:05:00")], CLICKS).coalesce(1).write.parquet(f"{scratch}/clicks/part-{i:04d}")
+    imps = stream_parquet(spark, f"{scratch}/imps/*", IMPS, max_files=1)
+    clicks = stream_parquet(spark, f"{scratch}/clicks/*", CLICKS, max_files=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = drain(run_click_join(imps, clicks, f"{scratch}/out", f"{scratch}/cp", delay="30 minutes", trigger=None, partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert {p.stateOperators[0].numStateStoreInstances for p in query.recentProgress} == {3}
+    assert sorted(r.ImpressionId for r in read_pairs(spark, f"{scratch}/out").collect()) == ["0", "1"]
+
+
 def test_upsert_sees_users_added_to_the_seed_table(spark, scratch):
     seed_dir, src = f"{scratch}/users", f"{scratch}/in"
     updates, cp = f"{scratch}/updates", f"{scratch}/cp"
