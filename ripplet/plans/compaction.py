@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ripplet import schemas
 from ripplet.functions.time import utc_date_from_millis
 from ripplet.sources.files import read_if_present
-from ripplet.streaming.sinks import BatchWriter, file_system, write_batches
+from ripplet.streaming.sinks import BATCH_COLUMN, SLOT, BatchWriter, write_batches, write_whole
 
 DATED_LINE = f"{schemas.FLAT_LINE}, day date"
 
@@ -22,27 +22,23 @@ def read_lines(spark: SparkSession, table: str) -> DataFrame:
 def day_merger(table: str, work: str) -> BatchWriter:
     """Rewrites the days that a batch has lines for, old and new lines together.
 
-    The merged days are finished in ``work`` before they replace those in the table.  So
-    a batch that is repeated after a stop either replaces them once more or starts
-    over from days that do not have its lines yet.
+    The old lines of these days are copied to ``work`` before the days are replaced.  A
+    batch that is repeated after a stop starts from that copy and not from the table, which
+    may have its lines already or lack a day that was being replaced.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = f"{work}/{batch_id % 2}"
-        of_batch = f"{merged}/batch={batch_id}"
-        fs, done = file_system(spark, f"{merged}/_SUCCESS")
-        if not (fs.exists(done) and fs.exists(file_system(spark, of_batch)[1])):
-            lines = batch.withColumn("day", utc_date_from_millis("CreatedTime"))
-            days = [r["day"] for r in lines.select("day").distinct().collect()]
-            touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days))
-            stored = read_if_present(lambda: read_lines(spark, table).where(touched))
-            if stored is not None:
-                lines = stored.unionByName(lines)
-            lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(merged)
-        days = spark.read.schema(DATED_LINE).parquet(of_batch)
+        lines = batch.withColumn("day", utc_date_from_millis("CreatedTime"))
+        days = [r["day"] for r in lines.select("day").distinct().collect()]
+        touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days))
+        stored = read_if_present(lambda: read_lines(spark, table).where(touched))
+        turn = str(batch_id % 2)
+        write_whole(lines.limit(0) if stored is None else stored, work, batch_id, turn)
+        before = spark.read.schema(DATED_LINE).parquet(f"{work}/{SLOT}={turn}").drop(BATCH_COLUMN)
         # Adaptive execution splits a large day and joins small pieces into full-size files.
-        writer = days.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = before.unionByName(lines).hint("rebalance", "day")
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day").parquet(table)
 
     return write
@@ -53,7 +49,7 @@ def merge_line_files(lines: DataFrame, table: str, work: str, trigger: str | Non
     is partitioned by the UTC ``day`` of ``CreatedTime`` and has few large files a day.
 
     Run it after each delivery; every file is taken in once.  ``work`` keeps the checkpoint
-    and the days of the last two runs' merges.  Queries on the table should not run while
+    and what the days of the last two runs held before.  Queries on the table should not run while
     days are replaced.
     """
     return write_batches(lines, [day_merger(table, f"{work}/merged")], f"{work}/checkpoint", trigger=trigger)

@@ -86,6 +86,25 @@ def test_merged_lines_survive_a_stop(spark, scratch):
     assert {len(list(day.glob("*.parquet"))) for day in Path(table).glob("day=*")} == {1}
 
 
+def test_a_merge_copies_only_what_it_replaces(spark, scratch):
+    """New lines go straight into the table.  A day that was lost in a stop comes back."""
+    table, work = f"{scratch}/lines", f"{scratch}/work"
+    deliveries = [[("a", 0), ("b", DAY)], [("c", DAY), (None, None)], [], [("d", 2 * DAY), ("c", DAY)]]
+    want, copied = [], []
+    for i, given in enumerate(deliveries):
+        lines = spark.createDataFrame(given, "InvoiceNumber string, CreatedTime bigint")
+        lines.coalesce(1).write.json(f"{scratch}/in/{i}")
+        if i == 3:  # stopped between the removal of a day and its return
+            compaction.day_merger(table, f"{work}/merged")(spark.read.schema(schemas.FLAT_LINE).json(f"{scratch}/in/{i}"), i)
+            Path(table, "day=1970-01-02").rename(f"{scratch}/lost")
+        drain(merge_line_files(stream_json(spark, f"{scratch}/in/*", schemas.FLAT_LINE, max_files=None), table, work))
+        want += given
+        assert sorted(((r.InvoiceNumber, r.CreatedTime) for r in read_lines(spark, table).collect()), key=str) == sorted(want, key=str)
+        copies = spark.read.schema(schemas.FLAT_LINE).parquet(f"{work}/merged/*{i % 2}")
+        copied.append(sorted((r.InvoiceNumber for r in copies.collect()), key=str))
+    assert copied == [[], ["b"], [], ["b", "c"]]
+
+
 def test_a_sensor_that_never_changes_has_no_anomalies(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [("S", start + dt.timedelta(minutes=i), 0.1 + 0.2) for i in range(60)]
