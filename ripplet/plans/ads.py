impression_click_join: write join state without looking up each key first

Symptom: The join keeps every impression and click in RocksDB, and most of its CPU time went into reading and writing that state.
Evidence: In a profile, a quarter of the samples of its tasks were RocksDB lookups, and half of those only served to count the rows in state. The run took 1,709 and 1,871 JVM CPU seconds a GB in two runs, over 505,000 events (5 MB).
Fix: Joins without a time bound no longer count the rows in their state. It holds every event so far, so the total says little; progress reports now show 0 there. Running queries can be restarted with the change. impression_click_watermark_join gets it too; its cost was not measured.
Effect: at 1 GB of input CPU 639 -> 571 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1559 -> 1168 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 624 -> 473 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,14 @@ from ripplet.operators import joins
 from ripplet.schemas import CLICK, IMPRESSION
 from ripplet.session import run_dir
 from ripplet.sources.files import read_table, stream_table
-from ripplet.streaming.run import drain, growing_join_state, idle_batches, newest_watermark, state_store
+from ripplet.streaming.run import (
+    drain,
+    growing_join_state,
+    idle_batches,
+    newest_watermark,
+    state_store,
+    uncounted_state,
+)
 from ripplet.streaming.sinks import write_files
 
 # State store for joins whose state never shrinks (no time bound): RocksDB
@@ -40,7 +47,8 @@ def run_click_join(
     ``state="rocksdb"`` keeps join state in RocksDB (see :func:`state_store`),
     which the join without a time bound needs at scale.  ``newest=True`` drops what is
     late by the newest watermark (see :func:`newest_watermark`).  ``partitions`` is for
-    joins of many batches that keep all rows (see :func:`growing_join_state`)."""
+    joins of many batches that keep all rows (see :func:`growing_join_state`).  Without
+    ``within``, state has every row so far, so it is not counted (see :func:`uncounted_state`)."""
     pairs = joins.correlate(
         joins.impression_events(impressions), joins.click_events(clicks), within, how, delay
     )
@@ -49,6 +57,7 @@ def run_click_join(
         idle_batches(spark, idle),
         state_store(spark, state),
         growing_join_state(spark, partitions),
+        uncounted_state(spark, within is None),
         newest_watermark(spark, newest),
     ):
         return write_files(pairs, out, checkpoint, "parquet", trigger, "append")

@@ -214,6 +214,19 @@ def state_store(spark: SparkSession, provider: str | None):
     return _setting(spark, STATE_STORE, ROCKSDB_STATE if provider == "rocksdb" else provider)
 
 
+# Session setting for whether RocksDB counts the rows that it keeps.
+COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
+
+def uncounted_state(spark: SparkSession, enabled: bool = True):
+    """Start queries inside this block with RocksDB state whose rows are not counted.
+
+    To keep count, RocksDB looks up every key before it writes it.  Without that, progress
+    reports give no total of state rows; updated and late rows are still counted.
+    """
+    return _setting(spark, COUNT_STATE, "false" if enabled else None)
+
+
 # Session settings for the state of a join: RocksDB saves what a batch changed instead of
 # whole files, and one store per partition holds both sides instead of four stores.
 SAVE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"

@@ -168,6 +168,25 @@ def test_join_state_of_many_batches_is_one_store_per_partition(spark, scratch):
     assert sorted(r.ImpressionId for r in read_pairs(spark, f"{scratch}/out").collect()) == ["0", "1"]
 
 
+def test_unbounded_join_state_is_written_without_lookups(spark, scratch):
+    # Invented arrivals: repeated rows, missing ids and a click that comes a batch before its impression.
+    imps = [[("1", "2024-01-01 11:00:00", "X"), (None, "2024-01-01 11:00:00", "X")], [("2", "no time", None)] * 2]
+    clicks = [[("2", "2024-01-01 11:05:00"), (None, None)], [("1", "2024-01-01 11:05:00")] * 2]
+    counts = {}
+    for i in range(2):
+        spark.createDataFrame(imps[i], IMPS).coalesce(1).write.parquet(f"{scratch}/imps/part-{i:04d}")
+        spark.createDataFrame(clicks[i], CLICKS).coalesce(1).write.parquet(f"{scratch}/clicks/part-{i:04d}")
+    for within in (None, "15 minutes"):
+        out = f"{scratch}/out-{within is None}"
+        shown = stream_parquet(spark, f"{scratch}/imps/*", IMPS, max_files=1)
+        clicked = stream_parquet(spark, f"{scratch}/clicks/*", CLICKS, max_files=1)
+        query = drain(run_click_join(shown, clicked, out, f"{out}-cp", within=within, trigger=None, state="rocksdb"))
+        counts[within] = [p.stateOperators[0].numRowsTotal for p in query.recentProgress]
+        got = sorted((r.ImpressionId, r.ImpressionTime is None) for r in read_pairs(spark, out).collect())
+        assert got == [("1", False)] * 2 + [("2", True)] * 2 * (within is None)
+    assert counts == {None: [0, 0], "15 minutes": [2, 4]}
+
+
 def test_upsert_sees_users_added_to_the_seed_table(spark, scratch):
     seed_dir, src = f"{scratch}/users", f"{scratch}/in"
     updates, cp = f"{scratch}/updates", f"{scratch}/cp"
